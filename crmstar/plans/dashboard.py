@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from crmstar.functions import measures as M
 from crmstar.functions import rules as R
-from crmstar.plans.reports import kpi_summary, scorecard
+from crmstar.plans.reports import _CLOSED, _WON_VALUE, kpi_sql_columns, kpi_summary, scorecard, scorecard_sql
+from crmstar.plans.view import deal_view_sql, sql_avg6, sql_n, sql_pct
 
 # The dimensions of the lead distribution, with their deal-view columns.
 LEAD_DIMENSIONS = (
@@ -355,3 +356,135 @@ def overdue_open_deals(view: DataFrame, report_date: date = OVERDUE_REPORT_DATE)
         )
         .orderBy("expected_close_date", F.col("source_id").asc_nulls_last())
     )
+
+
+# The same reports in DuckDB SQL over the input tables, used to test the jobs.
+
+_V = deal_view_sql()
+_HIGH_RISK = "(coalesce(probability_pct < 50, false) OR is_late)"
+
+LEAD_DISTRIBUTION_SQL = _V + ", pairs AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, {c} AS value FROM deal_view" for name, c in LEAD_DIMENSIONS
+) + f""")
+SELECT dimension, value, count(*) AS leads,
+  {sql_pct('count(*)', 'sum(count(*)) OVER (PARTITION BY dimension)')} AS share_pct
+FROM pairs GROUP BY dimension, value"""
+
+MEASURES_BY_COUNTRY_SIZE_SQL = _V + f"""SELECT country, org_size_label, count(*) AS leads_total,
+  CAST({sql_n(_CLOSED)} AS BIGINT) AS leads_closed, CAST({_WON_VALUE} AS DECIMAL(28,2)) AS closed_deal_value,
+  {sql_pct(sql_n('is_won'), 'count(*)')} AS conversion_rate_pct,
+  {sql_pct(sql_n('is_won'), sql_n(_CLOSED))} AS win_rate_pct,
+  CAST(sum(expected_value) AS DECIMAL(37,6)) AS expected_value_total,
+  CAST({sql_n(_HIGH_RISK)} AS BIGINT) AS high_risk_deals
+FROM deal_view GROUP BY 1, 2"""
+
+_won, _lost = sql_n("is_won"), sql_n("is_lost")
+OUTCOME_RATES_BY_COUNTRY_SQL = _V + f"""SELECT country, count(*) AS deals, CAST({_won} AS BIGINT) AS won, CAST({_lost} AS BIGINT) AS lost,
+  {sql_pct(f'{_won} + {_lost}', 'count(*)')} AS closed_rate_pct,
+  {sql_pct(_won, 'count(*)')} AS win_rate_all_pct,
+  {sql_pct(_lost, 'count(*)')} AS lost_rate_all_pct,
+  {sql_pct(_won, f'{_won} + {_lost}')} AS win_rate_closed_pct,
+  {sql_pct(_lost, f'{_won} + {_lost}')} AS lost_rate_closed_pct
+FROM deal_view GROUP BY country"""
+
+OFFER_ACCEPTANCE_RATE_SQL = _V + f"""SELECT count(*) AS leads, CAST(coalesce({_won}, 0) AS BIGINT) AS accepted,
+  {sql_pct(f'coalesce({_won}, 0)', 'count(*)')} AS offer_acceptance_rate_pct FROM deal_view"""
+
+CLOSED_SHARE_BY_PRODUCT_SQL = _V + f"""SELECT product, count(*) AS leads_closed,
+  {sql_pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM deal_view WHERE {_CLOSED} GROUP BY product"""
+
+INDUSTRY_SCORECARD_SQL = _V + scorecard_sql("industry")
+
+FORECAST_GAP_BY_CLOSE_MONTH_SQL = _V + """, sides AS (
+  SELECT CAST(date_trunc('month', actual_close_date) AS DATE) AS month_start, deal_value AS won, CAST(NULL AS DECIMAL(27,6)) AS expected
+  FROM deal_view WHERE is_won AND actual_close_date IS NOT NULL
+  UNION ALL
+  SELECT CAST(date_trunc('month', expected_close_date) AS DATE), NULL, expected_value FROM deal_view WHERE expected_close_date IS NOT NULL
+)
+SELECT month_start, CAST(coalesce(sum(won), 0) AS DECIMAL(28,2)) AS actual_won_value,
+  CAST(coalesce(sum(expected), 0) AS DECIMAL(37,6)) AS expected_value,
+  CAST(coalesce(sum(won), 0) - coalesce(sum(expected), 0) AS DECIMAL(38,6)) AS gap
+FROM sides GROUP BY month_start"""
+
+MONTHLY_CLOSE_TREND_SQL = _V + f""", per AS (
+  SELECT CAST(date_trunc('month', actual_close_date) AS DATE) AS month_start, count(*) AS closed_deals,
+    CAST({_WON_VALUE} AS DECIMAL(28,2)) AS won_value
+  FROM deal_view WHERE {_CLOSED} GROUP BY 1
+), months AS (
+  SELECT CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE) AS month_start FROM per
+), filled AS (
+  SELECT m.month_start, coalesce(p.closed_deals, 0) AS closed_deals, coalesce(p.won_value, 0) AS won_value
+  FROM months m LEFT JOIN per p USING (month_start)
+)
+SELECT month_start, CAST(closed_deals AS BIGINT) AS closed_deals, CAST(won_value AS DECIMAL(28,2)) AS won_value,
+  CAST(closed_deals - lag(closed_deals) OVER (ORDER BY month_start) AS BIGINT) AS closed_change,
+  closed_deals = max(closed_deals) OVER () AS is_peak
+FROM filled"""
+
+BUCKET_VS_AVERAGE_SQL = _V + """, per AS (SELECT probability_bucket, count(*) AS deals FROM deal_view GROUP BY 1)
+SELECT probability_bucket, deals, avg(deals) OVER () AS average_deals, deals > avg(deals) OVER () AS above_average FROM per"""
+
+HIGH_RISK_BY_PRODUCT_SQL = _V + f"""SELECT product, count(*) AS high_risk_deals,
+  {sql_pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct,
+  CAST(sum(expected_value) AS DECIMAL(37,6)) AS expected_value
+FROM deal_view WHERE {_HIGH_RISK} GROUP BY product"""
+
+HIGH_PROBABILITY_DEALS_SQL = _V + """SELECT source_id, sales_agent, product, status, probability_pct, deal_value, expected_value,
+  expected_close_date, is_open FROM deal_view WHERE probability_pct >= 75"""
+
+_MATRIX_COLS = ", ".join(
+    f"CAST({sql_n(_CLOSED + ' AND lower(rtrim(product, chr(32))) = ' + repr(label.lower()))} AS BIGINT) AS {name}"
+    for name, label in MATRIX_PRODUCTS
+)
+_MATRIX_KNOWN = ", ".join(repr(label.lower()) for _, label in MATRIX_PRODUCTS)
+PRODUCT_MARKET_MATRIX_SQL = _V + f""", m AS (
+  SELECT country, grouping(country) = 1 AS is_total, {_MATRIX_COLS},
+    CAST({sql_n(_CLOSED + ' AND lower(rtrim(product, chr(32))) NOT IN (' + _MATRIX_KNOWN + ')')} AS BIGINT) AS other_products
+  FROM deal_view GROUP BY ROLLUP (country)
+)
+SELECT *, saas + services + custom_solutions + other_products AS total FROM m"""
+
+
+def _funnel_sql(axis: str) -> str:
+    return _V + f"""SELECT {axis}, {axis}_sequence, count(*) AS deals, CAST({sql_n('is_open')} AS BIGINT) AS open_deals,
+  CAST(coalesce(sum(deal_value), 0) AS DECIMAL(28,2)) AS deal_value, CAST(sum(expected_value) AS DECIMAL(37,6)) AS expected_value
+FROM deal_view GROUP BY 1, 2 ORDER BY 2 NULLS FIRST, 1"""
+
+
+FUNNEL_BY_STAGE_SQL = _funnel_sql("stage")
+FUNNEL_BY_STATUS_SQL = _funnel_sql("status")
+
+RISK_LEVEL_SUMMARY_SQL = _V + """SELECT risk_level, count(*) AS deals, CAST(sum(expected_value) AS DECIMAL(37,6)) AS expected_value
+FROM deal_view GROUP BY 1"""
+
+SLICED_KPI_SUMMARY_SQL = _V + f"""SELECT {kpi_sql_columns()} FROM deal_view
+WHERE lower(rtrim(country, ' ')) IN ({', '.join(repr(c.lower()) for c in SLICED_COUNTRIES)})
+  AND lower(rtrim(product, ' ')) IN ({', '.join(repr(p.lower()) for p in SLICED_PRODUCTS)})"""
+
+INDUSTRY_LEADERS_SQL = _V + f""", per AS (
+  SELECT industry, CAST({_WON_VALUE} AS DECIMAL(28,2)) AS closed_deal_value, CAST({sql_n(_CLOSED)} AS BIGINT) AS leads_closed
+  FROM deal_view WHERE industry IS NOT NULL GROUP BY 1
+), ranked AS (SELECT *, CAST(dense_rank() OVER (ORDER BY closed_deal_value DESC) AS INTEGER) AS rank FROM per)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+_DATED = "(actual_close_date IS NOT NULL AND expected_close_date IS NOT NULL)"
+_DAYS_LATE = "datediff('day', expected_close_date, actual_close_date)"
+LATE_DEALS_BY_AGENT_SQL = _V + f"""SELECT sales_agent, CAST({sql_n(_DATED)} AS BIGINT) AS dated_closes,
+  CAST({sql_n('is_late')} AS BIGINT) AS late_deals, {sql_pct(sql_n('is_late'), sql_n(_DATED))} AS late_rate_pct,
+  {sql_avg6(f'sum(CASE WHEN is_late THEN {_DAYS_LATE} END)', 'count(CASE WHEN is_late THEN 1 END)', 0, 'DECIMAL(14,6)')} AS avg_days_late
+FROM deal_view GROUP BY sales_agent"""
+
+KPI_BY_YEAR_SQL = deal_view_sql("r.lead_acquisition_date IS NOT NULL") + f"""SELECT CAST(year(lead_acquisition_date) AS INTEGER) AS year,
+  {kpi_sql_columns()} FROM deal_view GROUP BY 1"""
+
+AGENT_RANK_BY_CLOSE_MONTH_SQL = _V + f""", per AS (
+  SELECT CAST(date_trunc('month', actual_close_date) AS DATE) AS month_start, sales_agent,
+    CAST({_WON_VALUE} AS DECIMAL(28,2)) AS won_value, count(*) AS won_deals
+  FROM deal_view WHERE is_won GROUP BY 1, 2
+), ranked AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY month_start ORDER BY won_value DESC) AS INTEGER) AS rank FROM per)
+SELECT * FROM ranked WHERE rank <= 3"""
+
+OVERDUE_OPEN_DEALS_SQL = _V + """SELECT source_id, sales_agent, product, status, expected_close_date,
+  CAST(datediff('day', expected_close_date, DATE '2024-12-31') AS INTEGER) AS days_overdue, expected_value
+FROM deal_view WHERE is_open AND expected_close_date < DATE '2024-12-31'"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crmstar.functions import measures as M
 from crmstar.functions import rules as R
+from crmstar.plans.view import deal_view_sql, sql_avg6, sql_n, sql_pct
 
 
 def kpi_summary(view: DataFrame) -> DataFrame:
@@ -94,3 +95,63 @@ VALIDATION_REPORTS = {
     "closed_by_agent_product": closed_by_agent_product,
     "agent_scorecard": agent_scorecard,
 }
+
+
+# The same reports in DuckDB SQL over the input tables, used to test the jobs.
+
+_WON_VALUE = "coalesce(sum(CASE WHEN is_won THEN deal_value END), 0)"
+_CLOSED = "(is_won OR is_lost)"
+_AVG_WON_VALUE = sql_avg6(
+    "sum(CASE WHEN is_won AND deal_value IS NOT NULL THEN CAST(deal_value * 100 AS BIGINT) END)",
+    "count(CASE WHEN is_won AND deal_value IS NOT NULL THEN 1 END)",
+    2,
+    "DECIMAL(22,6)",
+)
+_AVG_DAYS = sql_avg6(
+    "sum(CASE WHEN is_won THEN days_to_close END)",
+    "count(CASE WHEN is_won THEN days_to_close END)",
+    0,
+    "DECIMAL(14,6)",
+)
+
+
+def kpi_sql_columns() -> str:
+    won, lost = sql_n("is_won"), sql_n("is_lost")
+    return f"""CAST(CASE WHEN count(*) > 0 THEN {_WON_VALUE} END AS DECIMAL(28,2)) AS closed_deal_value,
+  {sql_pct(won, 'count(*)')} AS conversion_rate_pct,
+  {_AVG_DAYS} AS avg_days_to_close,
+  {sql_pct(won, f'{won} + {lost}')} AS win_rate_pct,
+  {sql_pct(lost, f'{won} + {lost}')} AS lost_rate_pct,
+  CAST({sql_n('is_open')} AS BIGINT) AS leads_open,
+  CAST(sum(expected_value) AS DECIMAL(37,6)) AS expected_value_total,
+  CAST({sql_n('expected_close_date IS NOT NULL')} AS BIGINT) AS expected_closed_deals,
+  {sql_pct(sql_n('coalesce(probability_pct >= 75, false)'), 'count(*)')} AS high_prob_deals_pct,
+  CAST({sql_n('coalesce(probability_pct < 50, false) OR is_late')} AS BIGINT) AS high_risk_deals"""
+
+
+def scorecard_sql(by: str) -> str:
+    return f"""SELECT {by}, count(*) AS leads_total, CAST({sql_n(_CLOSED)} AS BIGINT) AS leads_closed,
+  CAST({_WON_VALUE} AS DECIMAL(28,2)) AS closed_deal_value, {_AVG_WON_VALUE} AS avg_closed_deal_value,
+  {_AVG_DAYS} AS avg_days_to_close
+FROM deal_view GROUP BY {by}"""
+
+
+KPI_SUMMARY_SQL = deal_view_sql() + f"SELECT {kpi_sql_columns()} FROM deal_view"
+CLOSED_BY_PRODUCT_SQL = deal_view_sql() + (
+    f"SELECT product, count(*) AS leads_closed FROM deal_view WHERE {_CLOSED} GROUP BY product "
+    "ORDER BY leads_closed DESC, product"
+)
+ACTUAL_VS_EXPECTED_BY_MONTH_SQL = deal_view_sql() + f"""SELECT CAST(date_trunc('month', lead_acquisition_date) AS DATE) AS month_start,
+  CAST({_WON_VALUE} AS DECIMAL(28,2)) AS actual_closed_value, CAST(sum(expected_value) AS DECIMAL(37,6)) AS expected_closed_value
+FROM deal_view GROUP BY 1 ORDER BY 1"""
+PROBABILITY_BUCKETS_SQL = deal_view_sql() + """SELECT probability_bucket, count(*) AS deals,
+  CAST(sum(expected_value) AS DECIMAL(37,6)) AS expected_value FROM deal_view GROUP BY 1 ORDER BY 1"""
+CLOSED_BY_AGENT_PRODUCT_SQL = deal_view_sql() + (
+    f"SELECT sales_agent, product, count(*) AS leads_closed FROM deal_view WHERE {_CLOSED} "
+    "GROUP BY 1, 2 ORDER BY 1, 2"
+)
+AGENT_SCORECARD_SQL = deal_view_sql() + scorecard_sql("sales_agent") + " ORDER BY closed_deal_value DESC, sales_agent"
+CONVERSION_BY_COUNTRY_SQL = deal_view_sql() + f"""SELECT country, count(*) AS deals, CAST({sql_n('is_won')} AS BIGINT) AS won_deals,
+  {sql_pct(sql_n('is_won'), 'count(*)')} AS conversion_rate_pct,
+  {sql_pct(sql_n('is_won'), sql_n(_CLOSED))} AS win_rate_pct
+FROM deal_view GROUP BY country"""

@@ -107,3 +107,97 @@ def deal_view(
     """
     rows = reportable_deals(inputs.rows).where(in_window(date_from, date_to))
     return enrich(rows, inputs.labels, rules, sequences)
+
+
+# The same view in DuckDB SQL over the input tables, as a WITH list ending in
+# `deal_view`; report SQL appends its own SELECT. Used to test the Spark jobs.
+def _label_union() -> str:
+    parts = []
+    for d in DIMENSIONS:
+        seq = d.sequence or "CAST(NULL AS INTEGER)"
+        parts.append(
+            f"SELECT batch_id, '{d.name}' AS dimension, {d.column} AS label, {seq} AS sequence, "
+            f"{d.max_length} AS max_len FROM deal_rows"
+        )
+    return "\n    UNION ALL ".join(parts)
+
+
+def _member_joins() -> str:
+    out = []
+    for d in DIMENSIONS:
+        kind = "JOIN" if d.name in VIEW_REQUIRED else "LEFT JOIN"
+        out.append(
+            f"{kind} members m_{d.name} ON m_{d.name}.dimension = '{d.name}' "
+            f"AND m_{d.name}.key = lower(rtrim(r.{d.column}, ' '))"
+        )
+    return "\n  ".join(out)
+
+
+def _limits_sql() -> str:
+    return " AND ".join(f"coalesce(length(r.{d.column}) <= {d.max_length}, true)" for d in DIMENSIONS)
+
+
+def _in_list(values) -> str:
+    return ", ".join("'" + v.lower() + "'" for v in values)
+
+
+def deal_view_sql(where: str = "r.lead_acquisition_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'") -> str:
+    """DuckDB WITH list defining deal_rows, members and deal_view (plus the two sequences)."""
+    labels = ", ".join(f"m_{d.name}.label AS {d.view_column}" for d in DIMENSIONS)
+    return f"""WITH firsts AS (
+  SELECT batch_id, min(load_dts) AS load_dts FROM deal_extract GROUP BY batch_id
+), deal_rows AS (
+  SELECT e.* FROM deal_extract e JOIN firsts f ON e.batch_id = f.batch_id AND e.load_dts = f.load_dts
+), labels AS (
+    {_label_union()}
+), seen AS (
+  SELECT dimension, lower(rtrim(label, ' ')) AS key, batch_id, min(rtrim(label, ' ')) AS label, min(sequence) AS sequence
+  FROM labels WHERE label IS NOT NULL AND length(label) <= max_len GROUP BY ALL
+), first_seen AS (
+  SELECT dimension, key, label, sequence FROM seen
+  QUALIFY row_number() OVER (PARTITION BY dimension, key ORDER BY batch_id) = 1
+), members AS (
+  SELECT dimension, lower(rtrim(label, ' ')) AS key, label, sequence FROM warehouse_members
+  UNION ALL
+  SELECT f.dimension, f.key, f.label, f.sequence FROM first_seen f
+  WHERE NOT EXISTS (SELECT 1 FROM warehouse_members m WHERE m.dimension = f.dimension AND lower(rtrim(m.label, ' ')) = f.key)
+), deal_view AS (
+  SELECT r.batch_id, r.source_id, {labels},
+    r.lead_acquisition_date, r.expected_close_date, r.actual_close_date, r.deal_value, r.probability_pct,
+    coalesce(r.actual_close_date IS NOT NULL AND lower(rtrim(r.status_name, ' ')) IN ({_in_list(R.WON_STATUSES)}), false) AS is_won,
+    coalesce(r.actual_close_date IS NOT NULL AND lower(rtrim(r.status_name, ' ')) IN ({_in_list(R.LOST_STATUSES)}), false) AS is_lost,
+    r.actual_close_date IS NULL AS is_open,
+    CAST(r.deal_value * r.probability_pct * 0.01 AS DECIMAL(27,6)) AS expected_value,
+    CAST(datediff('day', r.lead_acquisition_date, r.actual_close_date) AS INTEGER) AS days_to_close,
+    coalesce(r.actual_close_date > r.expected_close_date, false) AS is_late,
+    CASE WHEN r.probability_pct BETWEEN 0 AND 25 THEN '0-25%' WHEN r.probability_pct BETWEEN 26 AND 50 THEN '26-50%'
+         WHEN r.probability_pct BETWEEN 51 AND 75 THEN '51-75%' ELSE '76-100%' END AS probability_bucket,
+    CASE WHEN r.probability_pct >= 75 THEN 'High Confidence' WHEN r.probability_pct >= 50 THEN 'Moderate' ELSE 'High Risk' END AS risk_level,
+    m_status.sequence AS status_sequence, m_stage.sequence AS stage_sequence
+  FROM deal_rows r
+  {_member_joins()}
+  WHERE {where} AND {_limits_sql()}
+)
+"""
+
+
+def sql_pct(n: str, d: str) -> str:
+    """DuckDB: 100 x n / d rounded half away from zero to 2 decimals (n, d non-negative integers)."""
+    return (
+        f"CAST(CASE WHEN ({d}) = 0 THEN NULL ELSE CAST((20000 * ({n}) + ({d})) // (2 * ({d})) AS DECIMAL(20,0)) "
+        f"* CAST(0.01 AS DECIMAL(3,2)) END AS DECIMAL(10,2))"
+    )
+
+
+def sql_avg6(scaled_sum: str, count: str, scale: int, target: str) -> str:
+    """DuckDB: exact mean to 6 decimals, half away from zero, of values summed as integers at `scale` decimals."""
+    m = 10 ** (6 - scale)
+    q = f"sign({scaled_sum}) * ((abs({scaled_sum}) * {2 * m} + ({count})) // (2 * ({count})))"
+    return f"CAST(CASE WHEN ({count}) = 0 THEN NULL ELSE CAST({q} AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) END AS {target})"
+
+
+def sql_n(cond: str) -> str:
+    return f"sum(CASE WHEN {cond} THEN 1 ELSE 0 END)"
+
+
+DEAL_VIEW_SQL = deal_view_sql() + "SELECT " + ", ".join(VIEW_COLUMNS) + " FROM deal_view"
