@@ -109,16 +109,20 @@ def member_candidates(rows: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS)
     that batch), seq_min, seq_max, seq_has_null (sequences seen in that batch),
     rows (deal rows carrying it anywhere).
     """
-    per_batch = (
+    # Distinct spellings first: a hash aggregate on (batch, dimension, label,
+    # sequence) shrinks millions of label occurrences to a few per batch before
+    # the string minimum, which Spark computes with a sort-based aggregate.
+    spellings = (
         label_observations(rows, dims)
-        .groupBy("dimension", "key", "batch_id")
-        .agg(
-            F.min(F.rtrim("label")).alias("label"),
-            F.min("sequence").alias("seq_min"),
-            F.max("sequence").alias("seq_max"),
-            F.max(F.col("sequence").isNull()).alias("seq_has_null"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        .groupBy("batch_id", "dimension", "key", "label", "sequence")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    per_batch = spellings.groupBy("dimension", "key", "batch_id").agg(
+        F.min(F.rtrim("label")).alias("label"),
+        F.min("sequence").alias("seq_min"),
+        F.max("sequence").alias("seq_max"),
+        F.max(F.col("sequence").isNull()).alias("seq_has_null"),
+        F.sum("rows").alias("rows"),
     )
     first = F.min(F.struct("batch_id", "label", "seq_min", "seq_max", "seq_has_null"))
     return (

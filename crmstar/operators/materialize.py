@@ -47,9 +47,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write df to the checkpoint folder and continue from the written copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write df as Parquet under the checkpoint folder and continue from the written copy.
+
+    One job computes and writes the rows (an RDD checkpoint would compute them
+    twice); the copy lives in the shared checkpoint folder, so losing an
+    executor later costs nothing, and the plan that reads it is a plain scan.
+    """
+    spark = df.sparkSession
+    path = ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class SizedTable:
@@ -63,7 +70,7 @@ class SizedTable:
     @classmethod
     def of(cls, df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> "SizedTable":
         done = cut_lineage(df)
-        return cls(done, done.count(), limit)
+        return cls(done, done.count(), limit)  # a count of Parquet files reads only their footers
 
     @property
     def broadcastable(self) -> bool:

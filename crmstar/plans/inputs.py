@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crmstar.operators.dimensions import member_labels, upsert_dimensions
 from crmstar.operators.materialize import SizedTable
-from crmstar.sources.tables import first_deliveries, read_deal_extract, read_input, read_members
+from crmstar.sources.tables import first_deliveries, read_deal_extract, read_input, read_members, spread
 
 
 class DealInputs:
@@ -38,7 +38,7 @@ class DealInputs:
 
     @cached_property
     def feed_text(self) -> DataFrame:
-        return read_input(self.spark, self.tables_dir, "deal_feed_text")
+        return spread(read_input(self.spark, self.tables_dir, "deal_feed_text"))
 
     @cached_property
     def deliveries(self) -> SizedTable:
