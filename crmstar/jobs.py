@@ -216,7 +216,7 @@ def replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = DealInputs(spark, tables_dir)
-    return Q.label_spelling_variants(inputs.rows, inputs.labels)
+    return Q.label_spelling_variants(inputs.rows, inputs.members)
 
 
 def staging_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

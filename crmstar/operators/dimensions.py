@@ -158,7 +158,13 @@ def member_labels(rows: DataFrame, members: DataFrame, dims: tuple[Dimension, ..
     old = existing_members(members).where(F.col("dimension").isin(names))
     new = member_candidates(rows, dims).join(old.select("dimension", "key"), ["dimension", "key"], "left_anti")
     return old.select(
-        "dimension", "key", "label", "sequence", F.lit(False).alias("is_new"), F.lit(None).cast("bigint").alias("first_batch_id")
+        "dimension",
+        "key",
+        "label",
+        "sequence",
+        F.lit(False).alias("is_new"),
+        F.lit(None).cast("bigint").alias("first_batch_id"),
+        F.lit(None).cast("bigint").alias("rows"),
     ).unionByName(
         new.select(
             "dimension",
@@ -167,6 +173,7 @@ def member_labels(rows: DataFrame, members: DataFrame, dims: tuple[Dimension, ..
             F.col("seq_min").alias("sequence"),
             F.lit(True).alias("is_new"),
             "first_batch_id",
+            F.col("rows").cast("bigint").alias("rows"),
         )
     )
 
@@ -220,7 +227,7 @@ def upsert_dimensions(rows: DataFrame, members: DataFrame, check: bool = True) -
     base = F.create_map(
         *[x for d in DIMENSIONS for x in (F.lit(d.name), F.lit(int(top.get(d.name) or 0) + 1 - int(firsts.get(d.name, 0))))]
     )
-    new_ids = placed.select(
+    new_ids = placed.drop("rows").select(
         "dimension",
         (base[F.col("dimension")] + F.col("position")).cast("int").alias("member_id"),
         "label",
@@ -281,3 +288,38 @@ def sequence_conflicts_over_lines(staged: DataFrame, members: DataFrame) -> Data
     )
     distinct_values = F.size("sequences") + F.col("has_null_sequence").cast("int")
     return per.where(distinct_values >= 2).select("dimension", "label", "sequences", "has_null_sequence", "lines")
+
+
+# The upsert in DuckDB SQL over the input tables, used to test the job.
+def _upsert_sql() -> str:
+    union = "\n    UNION ALL ".join(
+        f"SELECT batch_id, '{d.name}' AS dimension, {d.column} AS label, "
+        f"{d.sequence or 'CAST(NULL AS INTEGER)'} AS sequence, {d.max_length} AS max_len FROM deal_rows"
+        for d in DIMENSIONS
+    )
+    return f"""WITH firsts AS (
+  SELECT batch_id, min(load_dts) AS load_dts FROM deal_extract GROUP BY batch_id
+), deal_rows AS (
+  SELECT e.* FROM deal_extract e JOIN firsts f ON e.batch_id = f.batch_id AND e.load_dts = f.load_dts
+), labels AS (
+    {union}
+), seen AS (
+  SELECT dimension, lower(rtrim(label, ' ')) AS key, batch_id, min(rtrim(label, ' ')) AS label, min(sequence) AS sequence
+  FROM labels WHERE label IS NOT NULL AND length(label) <= max_len GROUP BY ALL
+), first_seen AS (
+  SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY dimension, key ORDER BY batch_id) = 1
+), new AS (
+  SELECT f.* FROM first_seen f
+  WHERE NOT EXISTS (SELECT 1 FROM warehouse_members m WHERE m.dimension = f.dimension AND lower(rtrim(m.label, ' ')) = f.key)
+), top AS (
+  SELECT dimension, max(member_id) AS top FROM warehouse_members GROUP BY dimension
+)
+SELECT dimension, member_id, label, sequence, false AS is_new FROM warehouse_members
+UNION ALL
+SELECT n.dimension,
+  CAST(coalesce(t.top, 0) + row_number() OVER (PARTITION BY n.dimension ORDER BY n.batch_id, n.label) AS INTEGER),
+  n.label, n.sequence, true
+FROM new n LEFT JOIN top t ON t.dimension = n.dimension"""
+
+
+UPSERT_DIMENSIONS_SQL = _upsert_sql()

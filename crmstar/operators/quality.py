@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmstar.functions import rules as R
-from crmstar.operators.dimensions import DIMENSIONS, Dimension, label_observations
+from crmstar.operators.dimensions import DIMENSIONS, Dimension, existing_members, label_observations
 from crmstar.operators.materialize import SizedTable
 from crmstar.sources.tables import BUSINESS_COLUMNS
 
@@ -272,16 +272,31 @@ def replayed_batches(extract: DataFrame) -> DataFrame:
     )
 
 
-def label_spelling_variants(rows: DataFrame, labels: SizedTable, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
-    """Members spelled in two or more ways, with the spelling the warehouse keeps."""
-    obs = label_observations(rows, dims, apply_limits=False)
-    per = obs.groupBy("dimension", "key").agg(
-        F.array_sort(F.collect_set("label")).alias("spellings"), F.count(F.lit(1)).alias("rows")
+def label_spelling_variants(rows: DataFrame, members: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
+    """Members spelled in two or more ways, with the spelling the warehouse keeps.
+
+    The kept spelling is the warehouse member's, else the smallest trimmed
+    spelling in the lowest batch holding the member. Distinct spellings per
+    batch are counted first (a hash aggregate), so the string work that
+    follows runs over a few rows per batch, not over every deal row.
+    """
+    spellings = (
+        label_observations(rows, dims, apply_limits=False)
+        .groupBy("dimension", "key", "batch_id", "label")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    per = spellings.groupBy("dimension", "key").agg(
+        F.array_sort(F.collect_set("label")).alias("spellings"),
+        F.sum("rows").alias("rows"),
+        F.min(F.struct("batch_id", F.rtrim("label").alias("label"))).alias("_first"),
     )
     variants = per.where(F.size("spellings") >= 2)
-    stored = labels.for_join(labels.df.select("dimension", "key", F.col("label").alias("stored_label")))
-    return variants.join(stored, ["dimension", "key"], "left").select(
-        "dimension", "stored_label", "spellings", "rows"
+    existing = F.broadcast(existing_members(members).select("dimension", "key", F.col("label").alias("_kept")))
+    return variants.join(existing, ["dimension", "key"], "left").select(
+        "dimension",
+        F.coalesce("_kept", F.col("_first.label")).alias("stored_label"),
+        "spellings",
+        F.col("rows").cast("bigint").alias("rows"),
     )
 
 
@@ -354,3 +369,102 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str], tolerance: flo
         F.filter(F.array(*diffs), lambda x: x.isNotNull()).alias("differing_columns") if diffs else F.array().alias("differing_columns"),
     )
     return out.where((F.col("status") != "differs") | (F.size("differing_columns") > 0))
+
+
+# The same checks in DuckDB SQL over the input tables, used to test the jobs.
+
+DEAL_ROWS_SQL = """WITH firsts AS (
+  SELECT batch_id, min(load_dts) AS load_dts FROM deal_extract GROUP BY batch_id
+), deal_rows AS (
+  SELECT e.* FROM deal_extract e JOIN firsts f ON e.batch_id = f.batch_id AND e.load_dts = f.load_dts
+)
+"""
+
+_BUSINESS = ", ".join(BUSINESS_COLUMNS)
+_TOO_LONG_SQL = " OR ".join(f"coalesce(length({d.column}) > {d.max_length}, false)" for d in DIMENSIONS)
+_REASONS_SQL = (
+    "list_filter(["
+    "CASE WHEN org_size_label IS NULL THEN 'no_org_size' END, "
+    "CASE WHEN owner_name IS NULL THEN 'no_owner' END, "
+    "CASE WHEN product_name IS NULL THEN 'no_product' END, "
+    "CASE WHEN stage_name IS NULL THEN 'no_stage' END, "
+    f"CASE WHEN {_TOO_LONG_SQL} THEN 'label_too_long' END, "
+    "CASE WHEN status_name IS NULL THEN 'no_status' END, "
+    "CASE WHEN lead_acquisition_date IS NULL THEN 'no_lead_date' END"
+    "], lambda x: x IS NOT NULL)"
+)
+_DROPPED_SQL = DEAL_ROWS_SQL + f""", dropped AS (
+  SELECT batch_id, source_id, owner_name, lead_acquisition_date, deal_value, {_REASONS_SQL} AS reasons FROM deal_rows
+)
+"""
+
+DROPPED_DEALS_SQL = _DROPPED_SQL + """SELECT batch_id, source_id, owner_name, lead_acquisition_date, reasons,
+  len(list_intersect(reasons, ['no_org_size', 'no_owner', 'no_product', 'no_stage', 'label_too_long'])) > 0 AS dropped_at_load
+FROM dropped WHERE len(reasons) > 0"""
+
+DROPPED_DEAL_SUMMARY_SQL = _DROPPED_SQL + """SELECT batch_id, reason, count(*) AS rows,
+  CAST(coalesce(sum(deal_value), 0) AS DECIMAL(28,2)) AS value
+FROM (SELECT batch_id, unnest(reasons) AS reason, deal_value FROM dropped) GROUP BY 1, 2"""
+
+_WON_SQL = "lower(rtrim(status_name, ' ')) IN ('closed won', 'won', 'closed deal')"
+_LOST_SQL = "lower(rtrim(status_name, ' ')) IN ('closed lost', 'lost', 'churned customer')"
+AUDIT_DEALS_SQL = DEAL_ROWS_SQL + f"""SELECT batch_id,
+  count(*) FILTER (WHERE (probability_pct > 25 AND probability_pct < 26) OR (probability_pct > 50 AND probability_pct < 51)
+                      OR (probability_pct > 75 AND probability_pct < 76)) AS prob_in_bucket_gap,
+  count(*) FILTER (WHERE probability_pct IS NULL) AS prob_null,
+  count(*) FILTER (WHERE probability_pct < 0 OR probability_pct > 100) AS prob_out_of_range,
+  count(*) FILTER (WHERE actual_close_date IS NOT NULL AND status_name IS NOT NULL AND NOT ({_WON_SQL}) AND NOT ({_LOST_SQL})) AS closed_no_outcome,
+  count(*) FILTER (WHERE {_WON_SQL} AND actual_close_date IS NULL) AS won_label_open,
+  count(*) FILTER (WHERE actual_close_date < lead_acquisition_date) AS negative_days,
+  count(*) FILTER (WHERE expected_close_date < lead_acquisition_date) AS expected_before_lead,
+  count(*) FILTER (WHERE deal_value IS NULL) AS value_null
+FROM deal_rows GROUP BY batch_id"""
+
+TWIN_DEALS_SQL = DEAL_ROWS_SQL + f"""SELECT source_id, owner_name, lead_acquisition_date, deal_value, count(*) AS copies,
+  list_sort(list_distinct(list(batch_id))) AS batches
+FROM deal_rows GROUP BY {_BUSINESS} HAVING count(*) >= 2"""
+
+SOURCE_ID_CONFLICTS_SQL = DEAL_ROWS_SQL + f""", per AS (
+  SELECT source_id, list_sort(list_distinct(list(batch_id))) AS batches,
+    count(DISTINCT ({_BUSINESS})) AS versions,
+    count(DISTINCT {{'k': lower(rtrim(status_name, ' '))}}) > 1 AS status_changed
+  FROM deal_rows WHERE source_id IS NOT NULL GROUP BY source_id
+)
+SELECT source_id, batches, versions, list_min(batches) AS first_batch_id, list_max(batches) AS last_batch_id, status_changed
+FROM per WHERE len(batches) >= 2 OR versions >= 2"""
+
+REPLAYED_BATCHES_SQL = f"""WITH d AS (
+  SELECT batch_id, load_dts, count(*) AS n FROM deal_extract GROUP BY 1, 2
+), b AS (
+  SELECT batch_id, count(*) AS deliveries, min(load_dts) AS first_load_dts, max(load_dts) AS last_load_dts,
+    list(n ORDER BY load_dts) AS rows_per_delivery
+  FROM d GROUP BY batch_id HAVING count(*) >= 2
+), c AS (
+  SELECT batch_id, load_dts, {_BUSINESS}, count(*) AS n FROM deal_extract WHERE batch_id IN (SELECT batch_id FROM b)
+  GROUP BY ALL
+), s AS (
+  SELECT batch_id, {_BUSINESS}, count(*) AS held_by, min(n) AS lo, max(n) AS hi FROM c GROUP BY ALL
+)
+SELECT b.batch_id, deliveries, first_load_dts, last_load_dts, rows_per_delivery,
+  (SELECT bool_and(s.held_by = b.deliveries AND s.lo = s.hi) FROM s WHERE s.batch_id = b.batch_id) AS identical
+FROM b"""
+
+STAGING_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT batch_id, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM deal_extract GROUP BY batch_id"
+    for c in BUSINESS_COLUMNS
+)
+
+_OBS_SQL = " UNION ALL ".join(
+    f"SELECT batch_id, '{d.name}' AS dimension, {d.column} AS label FROM deal_rows WHERE {d.column} IS NOT NULL"
+    for d in DIMENSIONS
+)
+LABEL_SPELLING_VARIANTS_SQL = DEAL_ROWS_SQL + f""", obs AS ({_OBS_SQL}
+), per AS (
+  SELECT dimension, lower(rtrim(label, ' ')) AS key, list_sort(list_distinct(list(label))) AS spellings, count(*) AS rows,
+    arg_min(rtrim(label, ' '), (batch_id, rtrim(label, ' '))) AS first_label
+  FROM obs GROUP BY 1, 2
+)
+SELECT p.dimension, coalesce(m.label, p.first_label) AS stored_label, p.spellings, p.rows
+FROM per p LEFT JOIN warehouse_members m ON m.dimension = p.dimension AND lower(rtrim(m.label, ' ')) = p.key
+WHERE len(p.spellings) >= 2"""

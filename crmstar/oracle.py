@@ -4,7 +4,9 @@ Each entry is the SQL constant defined beside the job's own code. They are
 independent statements of the same rules and serve as test oracles.
 """
 
-from crmstar.plans import dashboard, reports, view
+from crmstar.operators import dimensions, quality
+from crmstar.plans import dashboard, estimates, reports, view
+from crmstar.sources import landing
 
 ORACLE_SQL: dict[str, str] = {
     "deal_view": view.DEAL_VIEW_SQL,
@@ -36,4 +38,17 @@ ORACLE_SQL: dict[str, str] = {
     "kpi_by_year": dashboard.KPI_BY_YEAR_SQL,
     "agent_rank_by_close_month": dashboard.AGENT_RANK_BY_CLOSE_MONTH_SQL,
     "overdue_open_deals": dashboard.OVERDUE_OPEN_DEALS_SQL,
+    "dropped_deals": quality.DROPPED_DEALS_SQL,
+    "dropped_deal_summary": quality.DROPPED_DEAL_SUMMARY_SQL,
+    "audit_deals": quality.AUDIT_DEALS_SQL,
+    "twin_deals": quality.TWIN_DEALS_SQL,
+    "source_id_conflicts": quality.SOURCE_ID_CONFLICTS_SQL,
+    "replayed_batches": quality.REPLAYED_BATCHES_SQL,
+    "staging_column_profile": quality.STAGING_COLUMN_PROFILE_SQL,
+    "label_spelling_variants": quality.LABEL_SPELLING_VARIANTS_SQL,
+    "quarantine_bad_fields": landing.QUARANTINE_BAD_FIELDS_SQL,
+    "upsert_dimensions": dimensions.UPSERT_DIMENSIONS_SQL,
+    "probability_calibration": estimates.PROBABILITY_CALIBRATION_SQL,
+    "conversion_vs_average": dashboard.CONVERSION_VS_AVERAGE_SQL,
+    "reconcile_expected_value": dashboard.RECONCILE_EXPECTED_VALUE_SQL,
 }

@@ -488,3 +488,19 @@ SELECT * FROM ranked WHERE rank <= 3"""
 OVERDUE_OPEN_DEALS_SQL = _V + """SELECT source_id, sales_agent, product, status, expected_close_date,
   CAST(datediff('day', expected_close_date, DATE '2024-12-31') AS INTEGER) AS days_overdue, expected_value
 FROM deal_view WHERE is_open AND expected_close_date < DATE '2024-12-31'"""
+
+CONVERSION_VS_AVERAGE_SQL = _V + f""", per AS (
+  SELECT country, count(*) AS deals, {sql_pct(sql_n('is_won'), 'count(*)')} AS conversion_rate_pct,
+    {sql_n('is_won')} * 100.0 / count(*) AS rate
+  FROM deal_view WHERE country IS NOT NULL GROUP BY country
+)
+SELECT country, deals, conversion_rate_pct, CAST(round(avg(rate) OVER (), 2) AS DECIMAL(10,2)) AS average_rate_pct,
+  rate < avg(rate) OVER () AS below_average
+FROM per"""
+
+RECONCILE_EXPECTED_VALUE_SQL = _V + """SELECT CAST(date_trunc('month', lead_acquisition_date) AS DATE) AS month_start,
+  CAST(coalesce(sum(expected_value), 0) AS DECIMAL(38,6)) AS report_value,
+  CAST(coalesce(sum(CAST(expected_value AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS stored_value,
+  CAST(coalesce(sum(CAST(expected_value AS DECIMAL(18,2))), 0) - coalesce(sum(expected_value), 0) AS DECIMAL(38,6)) AS difference,
+  count(*) FILTER (WHERE CAST(expected_value AS DECIMAL(18,2)) <> expected_value) AS deals_differing
+FROM deal_view GROUP BY 1"""

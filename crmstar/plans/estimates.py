@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmstar.functions import rules as R
+from crmstar.plans.view import deal_view_sql, sql_avg6, sql_pct
 
 # Sketch accuracy: percentile_approx is within 1/accuracy of the asked rank
 # (as a fraction of n); the HyperLogLog relative standard deviation.
@@ -130,3 +131,11 @@ def score_open_deals(view: DataFrame, model) -> DataFrame:
 def win_propensity(view: DataFrame) -> DataFrame:
     """Train on the view's closed deals and score its open deals."""
     return score_open_deals(view, train_win_model(view))
+
+
+# Calibration in DuckDB SQL over the input tables, used to test the job.
+PROBABILITY_CALIBRATION_SQL = deal_view_sql() + f"""SELECT CAST(least(floor(probability_pct / 10) * 10, 90) AS INTEGER) AS band_low,
+  count(*) AS closed_deals, count(*) FILTER (WHERE is_won) AS won,
+  {sql_avg6('sum(CAST(probability_pct * 100 AS BIGINT))', 'count(*)', 2, 'DECIMAL(9,6)')} AS mean_stated_pct,
+  {sql_pct('count(*) FILTER (WHERE is_won)', 'count(*)')} AS observed_win_pct
+FROM deal_view WHERE (is_won OR is_lost) AND probability_pct BETWEEN 0 AND 100 GROUP BY 1"""

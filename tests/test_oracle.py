@@ -24,7 +24,7 @@ def _norm(v):
 def _duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in ("deal_extract", "warehouse_members"):
+    for t in ("deal_extract", "warehouse_members", "deal_feed_text"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
