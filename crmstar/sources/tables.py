@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEAL_EXTRACT_SCHEMA = T.StructType(
@@ -91,7 +92,11 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    # Hashing a row's position in its split spreads rows evenly, and a retried
+    # task reproduces the same positions, so no sort before the shuffle is
+    # needed (round-robin needs one to stay deterministic).
+    spread_key = "_spread_key"
+    return df.withColumn(spread_key, F.monotonically_increasing_id()).repartition(cores, spread_key).drop(spread_key)
 
 
 def read_deal_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
