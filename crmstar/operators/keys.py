@@ -34,19 +34,27 @@ def first_generated_id(extract: DataFrame) -> int:
     return max(int(top or 0), 0) + 1
 
 
-def assign_deal_keys(rows: DataFrame, extract: DataFrame) -> DataFrame:
+def assign_deal_keys(
+    rows: DataFrame, extract: DataFrame, taken: DataFrame | None = None, base: int | None = None
+) -> DataFrame:
     """rows with deal_id (never null, unique) and is_generated added.
 
-    Rows with a null source id never enter a join, so they cannot pile up in
-    one shuffle partition.
+    `taken` (a deal_id column) lists keys already in use, for loads that add
+    to an existing warehouse: a row whose source id is taken gets a generated
+    key, and generated keys start at `base` when it is given (above every key
+    in use). Rows with a null source id never enter a join, so they cannot
+    pile up in one shuffle partition.
     """
-    with_id = rows.where(F.col("source_id").isNotNull()).join(shared_source_ids(rows), "source_id", "left")
+    shared = shared_source_ids(rows)
+    if taken is not None:
+        shared = shared.unionByName(taken.select(F.col("deal_id").alias("source_id"), F.lit(True).alias("_shared"))).distinct()
+    with_id = rows.where(F.col("source_id").isNotNull()).join(shared, "source_id", "left")
     kept = with_id.where(F.col("_shared").isNull()).drop("_shared")
     own = kept.withColumn("deal_id", F.col("source_id")).withColumn("is_generated", F.lit(False))
     to_generate = (
         with_id.where(F.col("_shared")).drop("_shared").unionByName(rows.where(F.col("source_id").isNull()))
     )
-    base = first_generated_id(extract)
+    base = first_generated_id(extract) if base is None else max(base, first_generated_id(extract))
     order = ["batch_id", *BUSINESS_COLUMNS]
     placed = with_position(to_generate, order, "_position")
     generated = placed.withColumn("deal_id", F.col("_position") + F.lit(base)).withColumn(

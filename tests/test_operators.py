@@ -107,3 +107,21 @@ def test_weekly_stream_equals_batch_and_survives_restart(spark, data_root, scrat
         .collect()
     )
     assert first == want
+
+
+def test_stream_load_counts_equal_batch_load(spark, data_root, scratch_dir):
+    from crmstar.plans.load import Warehouse, load_warehouse_batches
+    from crmstar.streaming.load_stream import load_extract_stream
+
+    folder = os.path.join(data_root, "sf0.001")
+    inputs = DealInputs(spark, folder)
+    source = _delivery_files(spark, folder, os.path.join(scratch_dir, "landing"))
+    streamed = {r.batch_id: r for r in load_extract_stream(spark, source, inputs.members, os.path.join(scratch_dir, "s")).collect()}
+    batch = {r.batch_id: r for r in load_warehouse_batches(inputs, Warehouse(spark, os.path.join(scratch_dir, "w"))).collect()}
+    assert set(streamed) == set(batch)
+    for b, r in batch.items():
+        s = streamed[b]
+        assert (s.deliveries, s.staged_rows, s.fact_rows, s.status_rows, s.forecast_rows, s.dropped_rows) == (
+            r.deliveries, r.staged_rows, r.fact_rows, r.status_rows, r.forecast_rows, r.dropped_rows
+        )
+    assert sum(r.new_members for r in streamed.values()) == sum(r.new_members for r in batch.values())

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -18,6 +19,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     return v
 
 
