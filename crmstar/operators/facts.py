@@ -103,3 +103,53 @@ def fact_deal_forecast(loaded: DataFrame, rules: R.Rules = R.DEFAULT_RULES) -> D
         R.is_late("actual_close_date", "expected_close_date").alias("is_late"),
         "batch_id",
     )
+
+
+# The facts in DuckDB SQL over the input tables, used to test the jobs.
+def _loaded_sql() -> str:
+    from crmstar.operators.dimensions import UPSERT_DIMENSIONS_SQL
+    from crmstar.operators.keys import KEYED_DEALS_SQL
+
+    required = " AND ".join(f"k.{d.column} IS NOT NULL" for d in DIMENSIONS if d.required)
+    limits = " AND ".join(f"coalesce(length(k.{d.column}) <= {d.max_length}, true)" for d in DIMENSIONS)
+    joins = "\n  ".join(
+        f"LEFT JOIN dims m_{d.name} ON m_{d.name}.dimension = '{d.name}' AND lower(rtrim(m_{d.name}.label, ' ')) = lower(rtrim(k.{d.column}, ' '))"
+        for d in DIMENSIONS
+    )
+    ids = ", ".join(f"m_{d.name}.member_id AS {d.name}_id" for d in DIMENSIONS)
+    return KEYED_DEALS_SQL + f""", dims AS (
+{UPSERT_DIMENSIONS_SQL}
+), loaded AS (
+  SELECT k.*, {ids} FROM keyed k
+  {joins}
+  WHERE {required} AND {limits}
+)
+"""
+
+
+_WON = "lower(rtrim(status_name, ' ')) IN ('closed won', 'won', 'closed deal')"
+_LOST = "lower(rtrim(status_name, ' ')) IN ('closed lost', 'lost', 'churned customer')"
+BUILD_FACT_DEAL_STATUS_SQL = _loaded_sql() + f"""SELECT deal_id, source_id, status_id, status_sequence,
+  coalesce(actual_close_date IS NOT NULL AND {_WON}, false) AS is_won,
+  coalesce(actual_close_date IS NOT NULL AND {_LOST}, false) AS is_lost,
+  actual_close_date IS NULL AS is_open
+FROM loaded WHERE status_id IS NOT NULL"""
+
+BUILD_FACT_DEAL_FORECAST_SQL = _loaded_sql() + """SELECT deal_id, source_id,
+  CAST(deal_value * probability_pct * 0.01 AS DECIMAL(18,2)) AS expected_value,
+  CASE WHEN probability_pct >= 75 THEN 'High Confidence' WHEN probability_pct >= 50 THEN 'Moderate' ELSE 'High Risk' END AS risk_level,
+  CASE WHEN probability_pct BETWEEN 0 AND 25 THEN '0-25%' WHEN probability_pct BETWEEN 26 AND 50 THEN '26-50%'
+       WHEN probability_pct BETWEEN 51 AND 75 THEN '51-75%' ELSE '76-100%' END AS probability_bucket,
+  coalesce(actual_close_date > expected_close_date, false) AS is_late
+FROM loaded"""
+
+MATCH_BACK_COUNTS_SQL = _loaded_sql() + """, staged AS (
+  SELECT lower(rtrim(owner_name, ' ')) AS o, lower(rtrim(product_name, ' ')) AS p, lead_acquisition_date AS l,
+    coalesce(expected_close_date, DATE '1900-01-01') AS e, coalesce(actual_close_date, DATE '1900-01-01') AS a,
+    coalesce(deal_value, 0) AS v, coalesce(probability_pct, 0) AS q, count(*) AS n
+  FROM deal_rows WHERE status_name IS NOT NULL AND lead_acquisition_date IS NOT NULL GROUP BY ALL
+)
+SELECT f.deal_id, f.source_id, coalesce(s.n, 0) AS matches FROM loaded f LEFT JOIN staged s
+  ON s.o = lower(rtrim(f.owner_name, ' ')) AND s.p = lower(rtrim(f.product_name, ' ')) AND s.l = f.lead_acquisition_date
+ AND s.e = coalesce(f.expected_close_date, DATE '1900-01-01') AND s.a = coalesce(f.actual_close_date, DATE '1900-01-01')
+ AND s.v = coalesce(f.deal_value, 0) AND s.q = coalesce(f.probability_pct, 0)"""

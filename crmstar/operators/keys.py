@@ -61,3 +61,27 @@ def assign_deal_keys(
         "is_generated", F.lit(True)
     ).drop("_position")
     return own.unionByName(generated)
+
+
+# The keys in DuckDB SQL over the input tables, used to test the job. Generated
+# keys are positions in ascending order of the row contents, nulls first, as
+# Spark sorts them.
+_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in ("batch_id", *BUSINESS_COLUMNS))
+KEYED_DEALS_SQL = f"""WITH firsts AS (
+  SELECT batch_id, min(load_dts) AS load_dts FROM deal_extract GROUP BY batch_id
+), deal_rows AS (
+  SELECT e.* FROM deal_extract e JOIN firsts f ON e.batch_id = f.batch_id AND e.load_dts = f.load_dts
+), shared AS (
+  SELECT source_id FROM deal_rows WHERE source_id IS NOT NULL GROUP BY source_id HAVING count(*) > 1
+), base AS (
+  SELECT greatest(coalesce(max(source_id), 0), 0) + 1 AS b FROM deal_extract
+), keyed AS (
+  SELECT r.*, r.source_id AS deal_id, false AS is_generated FROM deal_rows r
+  WHERE r.source_id IS NOT NULL AND r.source_id NOT IN (SELECT source_id FROM shared)
+  UNION ALL
+  SELECT r.*, (SELECT b FROM base) + row_number() OVER (ORDER BY {_ORDER_SQL}) - 1 AS deal_id, true AS is_generated
+  FROM deal_rows r WHERE r.source_id IS NULL OR r.source_id IN (SELECT source_id FROM shared)
+)
+"""
+
+ASSIGN_DEAL_KEYS_SQL = KEYED_DEALS_SQL + "SELECT batch_id, source_id, deal_id, is_generated FROM keyed"

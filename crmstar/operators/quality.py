@@ -468,3 +468,43 @@ LABEL_SPELLING_VARIANTS_SQL = DEAL_ROWS_SQL + f""", obs AS ({_OBS_SQL}
 SELECT p.dimension, coalesce(m.label, p.first_label) AS stored_label, p.spellings, p.rows
 FROM per p LEFT JOIN warehouse_members m ON m.dimension = p.dimension AND lower(rtrim(m.label, ' ')) = p.key
 WHERE len(p.spellings) >= 2"""
+
+
+def _fact_checks_sql() -> tuple[str, str, str]:
+    from crmstar.operators.facts import _loaded_sql
+
+    base = _loaded_sql() + """, fd AS (SELECT *, TIMESTAMP '2000-01-01' AS created_at FROM loaded),
+fs AS (SELECT deal_id, status_id, true AS is_won, true AS is_lost, true AS is_open FROM loaded WHERE status_id IS NOT NULL),
+ff AS (SELECT deal_id, false AS is_late FROM loaded)
+"""
+    tables = {"fact_deal": "fd", "fact_deal_status": "fs", "fact_deal_forecast": "ff"}
+    nulls = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {tables[t]}"
+        for t, cols in REQUIRED_FACT_COLUMNS.items()
+        for c in cols
+    )
+    dupe_parts = [
+        f"SELECT '{t}' AS table_name, 'deal_id' AS key_name, (SELECT count(*) FROM (SELECT deal_id FROM {a} GROUP BY 1 HAVING count(*) > 1)) AS duplicate_values"
+        for t, a in tables.items()
+    ]
+    for d in DIMENSIONS:
+        for key_name, expr in (("member_id", "member_id"), ("label", "lower(rtrim(label, ' '))")):
+            dupe_parts.append(
+                f"SELECT 'dim_{d.name}', '{key_name}', (SELECT count(*) FROM (SELECT {expr} FROM dims "
+                f"WHERE dimension = '{d.name}' GROUP BY 1 HAVING count(*) > 1))"
+            )
+    dupes = "SELECT *, duplicate_values = 0 AS passed FROM (" + " UNION ALL ".join(dupe_parts) + ")"
+    orphan_parts = [
+        f"SELECT 'fact_deal' AS table_name, '{d.name}_id' AS column_name, count(*) AS orphan_rows FROM fd "
+        f"WHERE {d.name}_id IS NOT NULL AND {d.name}_id NOT IN (SELECT member_id FROM dims WHERE dimension = '{d.name}')"
+        for d in DIMENSIONS
+    ] + [
+        f"SELECT '{t}', 'deal_id', count(*) FROM {tables[t]} WHERE deal_id NOT IN (SELECT deal_id FROM fd)"
+        for t in ("fact_deal_status", "fact_deal_forecast")
+    ]
+    orphans = "SELECT *, orphan_rows = 0 AS passed FROM (" + " UNION ALL ".join(orphan_parts) + ")"
+    return base + nulls, base + dupes, base + orphans
+
+
+FACT_NOT_NULL_CHECK_SQL, DUPLICATE_KEY_CHECK_SQL, ORPHAN_KEY_CHECK_SQL = _fact_checks_sql()

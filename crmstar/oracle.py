@@ -4,7 +4,7 @@ Each entry is the SQL constant defined beside the job's own code. They are
 independent statements of the same rules and serve as test oracles.
 """
 
-from crmstar.operators import dimensions, quality
+from crmstar.operators import dimensions, facts, keys, quality
 from crmstar.plans import dashboard, estimates, reports, view
 from crmstar.sources import landing
 
@@ -51,4 +51,12 @@ ORACLE_SQL: dict[str, str] = {
     "probability_calibration": estimates.PROBABILITY_CALIBRATION_SQL,
     "conversion_vs_average": dashboard.CONVERSION_VS_AVERAGE_SQL,
     "reconcile_expected_value": dashboard.RECONCILE_EXPECTED_VALUE_SQL,
+    "assign_deal_keys": keys.ASSIGN_DEAL_KEYS_SQL,
+    "build_fact_deal_status": facts.BUILD_FACT_DEAL_STATUS_SQL,
+    "build_fact_deal_forecast": facts.BUILD_FACT_DEAL_FORECAST_SQL,
+    "match_back_counts": facts.MATCH_BACK_COUNTS_SQL,
+    "fact_not_null_check": quality.FACT_NOT_NULL_CHECK_SQL,
+    "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
+    "orphan_key_check": quality.ORPHAN_KEY_CHECK_SQL,
+    "dimension_sequence_conflicts": landing.DIMENSION_SEQUENCE_CONFLICTS_SQL,
 }
