@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from crmstar.functions.rules import LABEL_MAX_LENGTH, ORG_SIZE_MAX_LENGTH, label_key
 from crmstar.operators.indexing import with_position
-from crmstar.operators.materialize import SizedTable
+from crmstar.operators.materialize import SizedTable, cut_lineage
 
 
 @dataclass(frozen=True)
@@ -196,7 +196,12 @@ class SequenceConflictError(ValueError):
 
 def check_no_sequence_conflicts(rows: DataFrame, members: DataFrame, show: int = 50) -> None:
     """Fail, listing the conflicts, if any new status or stage label has two sequences."""
-    found = sequence_conflicts(rows, members).orderBy("dimension", "label").limit(show).collect()
+    raise_on_conflicts(sequence_conflicts(rows, members), show)
+
+
+def raise_on_conflicts(conflicts: DataFrame, show: int = 50) -> None:
+    """Raise SequenceConflictError listing up to `show` of the given conflicts, if there are any."""
+    found = conflicts.orderBy("dimension", "label").limit(show).collect()
     if found:
         listing = "; ".join(
             f"{r.dimension} {r.label!r} in batch {r.first_batch_id}: sequences "
@@ -213,21 +218,24 @@ def upsert_dimensions(rows: DataFrame, members: DataFrame, check: bool = True) -
     consecutive from their dimension's current maximum plus one, ordered by
     first batch and then label, so reruns give the same ids. Raises
     SequenceConflictError before anything is written if a new status or stage
-    label carries two sequences in its first batch.
+    label carries two sequences in its first batch. The candidates for new
+    members are computed once (one pass over the deal rows) and written out;
+    the conflict check and the numbering both read that small table.
     """
+    existing = existing_members(members).select("dimension", "key")
+    candidates = cut_lineage(member_candidates(rows).join(existing, ["dimension", "key"], "left_anti"))
     if check:
-        check_no_sequence_conflicts(rows, members)
-    old = members.select(
-        "dimension", "member_id", "label", "sequence", F.lit(False).alias("is_new")
-    )
+        conflicts = candidates.where(F.col("dimension").isin([d.name for d in DIMENSIONS if d.sequence]))
+        raise_on_conflicts(conflicts.where(sequence_conflict()))
+    old = members.select("dimension", "member_id", "label", "sequence", F.lit(False).alias("is_new"))
     top = {r[0]: r[1] for r in members.groupBy("dimension").agg(F.max("member_id")).collect()}
-    new = member_labels(rows, members).where("is_new")
+    new = candidates.select("dimension", "label", F.col("seq_min").alias("sequence"), "first_batch_id")
     placed = with_position(new, ["dimension", "first_batch_id", "label"], "position")
     firsts = {r[0]: r[1] for r in placed.groupBy("dimension").agg(F.min("position")).collect()}
     base = F.create_map(
         *[x for d in DIMENSIONS for x in (F.lit(d.name), F.lit(int(top.get(d.name) or 0) + 1 - int(firsts.get(d.name, 0))))]
     )
-    new_ids = placed.drop("rows").select(
+    new_ids = placed.select(
         "dimension",
         (base[F.col("dimension")] + F.col("position")).cast("int").alias("member_id"),
         "label",
