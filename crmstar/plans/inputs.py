@@ -34,7 +34,8 @@ class DealInputs:
 
     @cached_property
     def batch_log(self) -> DataFrame:
-        return read_input(self.spark, self.tables_dir, "batch_log")
+        """Earlier load attempts; repeated copies of an attempt count once."""
+        return read_input(self.spark, self.tables_dir, "batch_log").distinct()
 
     @cached_property
     def feed_text(self) -> DataFrame:

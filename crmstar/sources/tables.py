@@ -104,7 +104,8 @@ def read_deal_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_input(spark, tables_dir, "warehouse_members")
+    """Dimension members already loaded; repeated copies of a member count once."""
+    return read_input(spark, tables_dir, "warehouse_members").distinct()
 
 
 def first_deliveries(extract: DataFrame) -> DataFrame:
