@@ -25,6 +25,7 @@ from crmstar.plans import load as L
 from crmstar.plans import refresh as RF
 from crmstar.plans import warehouse as W
 from crmstar.sources import landing as LF
+from crmstar.sources.tables import spread
 from crmstar.plans import reports as A
 from crmstar.plans.inputs import DealInputs
 from crmstar.plans.view import VIEW_COLUMNS, deal_view as _deal_view
@@ -220,7 +221,7 @@ def label_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.staging_column_profile(DealInputs(spark, tables_dir).extract)
+    return Q.staging_column_profile(spread(DealInputs(spark, tables_dir).extract))
 
 
 def reconcile_expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ class DealInputs:
     @property
     def rows(self) -> DataFrame:
         """Deal rows: each batch's earliest delivery, repeated lines kept."""
-        return self.extract.join(self.deliveries.for_join(), ["batch_id", "load_dts"], "left_semi")
+        return spread(self.extract).join(self.deliveries.for_join(), ["batch_id", "load_dts"], "left_semi")
 
     @cached_property
     def labels(self) -> SizedTable:
