@@ -336,7 +336,9 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str], tolerance: flo
     """Rows missing on one side or differing in a value column, between two versions of a table.
 
     Keys match null-safely. A numeric pair differs when it is further apart
-    than tolerance; any other pair when it is not null-safe equal.
+    than tolerance; any other pair when it is not null-safe equal. Rows
+    present on both sides list their differing columns; rows present on one
+    side only are marked only_left or only_right.
     """
     values = [c for c in left.columns if c not in keys]
     cond = None
@@ -363,10 +365,11 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str], tolerance: flo
         .when(~left_present, F.lit("only_right"))
         .otherwise(F.lit("differs"))
     )
+    differing = F.filter(F.array(*diffs), lambda x: x.isNotNull()) if diffs else F.array().cast("array<string>")
     out = joined.select(
         *[F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in keys],
         status.alias("status"),
-        F.filter(F.array(*diffs), lambda x: x.isNotNull()).alias("differing_columns") if diffs else F.array().alias("differing_columns"),
+        F.when(status == "differs", differing).otherwise(F.array().cast("array<string>")).alias("differing_columns"),
     )
     return out.where((F.col("status") != "differs") | (F.size("differing_columns") > 0))
 
