@@ -257,12 +257,12 @@ def replayed_batches(extract: DataFrame) -> DataFrame:
     spread = copies.groupBy("batch_id", *BUSINESS_COLUMNS).agg(
         F.count(F.lit(1)).alias("held_by"), F.min("n").alias("lo"), F.max("n").alias("hi")
     )
-    verdict = (
+    same_rows = (
         spread.join(replayed.select("batch_id", "deliveries"), "batch_id")
         .groupBy("batch_id")
         .agg(F.min((F.col("held_by") == F.col("deliveries")) & (F.col("lo") == F.col("hi"))).alias("identical"))
     )
-    return replayed.join(verdict, "batch_id", "left").select(
+    return replayed.join(same_rows, "batch_id", "left").select(
         "batch_id",
         "deliveries",
         "first_load_dts",
