@@ -334,3 +334,7 @@ def export_bi_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = L.Warehouse(spark, _warehouse_root(spark, tables_dir, "warehouse"))
     L.load_warehouse_batches(DealInputs(spark, tables_dir), warehouse)
     return RF.export_bi_model(warehouse, warehouse.path("bi_export"))
+
+
+def open_pipeline_by_agent_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.open_pipeline_by_agent_stage(_view(spark, tables_dir, sequences=True))

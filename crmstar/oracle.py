@@ -59,4 +59,5 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_key_check": quality.DUPLICATE_KEY_CHECK_SQL,
     "orphan_key_check": quality.ORPHAN_KEY_CHECK_SQL,
     "dimension_sequence_conflicts": landing.DIMENSION_SEQUENCE_CONFLICTS_SQL,
+    "open_pipeline_by_agent_stage": dashboard.OPEN_PIPELINE_BY_AGENT_STAGE_SQL,
 }

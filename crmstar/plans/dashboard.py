@@ -504,3 +504,26 @@ RECONCILE_EXPECTED_VALUE_SQL = _V + """SELECT CAST(date_trunc('month', lead_acqu
   CAST(coalesce(sum(CAST(expected_value AS DECIMAL(18,2))), 0) - coalesce(sum(expected_value), 0) AS DECIMAL(38,6)) AS difference,
   count(*) FILTER (WHERE CAST(expected_value AS DECIMAL(18,2)) <> expected_value) AS deals_differing
 FROM deal_view GROUP BY 1"""
+
+
+def open_pipeline_by_agent_stage(view: DataFrame) -> DataFrame:
+    """Each agent's open deals per stage, in funnel order: deals, value and expected value.
+
+    The view must carry stage_sequence (deal_view(..., sequences=True)).
+    """
+    return (
+        view.where("is_open")
+        .groupBy("sales_agent", "stage", "stage_sequence")
+        .agg(
+            F.count(F.lit(1)).alias("open_deals"),
+            F.coalesce(F.sum("deal_value"), F.lit(0).cast("decimal(28,2)")).alias("open_value"),
+            M.expected_value_total("open_expected_value"),
+        )
+        .orderBy("sales_agent", F.col("stage_sequence").asc_nulls_first(), "stage")
+    )
+
+
+OPEN_PIPELINE_BY_AGENT_STAGE_SQL = _V + """SELECT sales_agent, stage, stage_sequence, count(*) AS open_deals,
+  CAST(coalesce(sum(deal_value), 0) AS DECIMAL(28,2)) AS open_value,
+  CAST(sum(expected_value) AS DECIMAL(37,6)) AS open_expected_value
+FROM deal_view WHERE is_open GROUP BY 1, 2, 3 ORDER BY 1, 3 NULLS FIRST, 2"""
