@@ -102,6 +102,45 @@ def existing_members(members: DataFrame) -> DataFrame:
     )
 
 
+DELIVERY_MARKER = ""  # dimension value of the one observation every extract row contributes
+
+
+def delivery_spellings(extract: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
+    """Rows per (batch_id, load_dts, dimension, label, sequence) over every delivery of the extract.
+
+    Each extract row also contributes one observation with an empty dimension
+    and a null label, so every delivery appears even if all its labels are
+    null. The result is small (distinct spellings per delivery) and is
+    computed with one pass over the extract, aggregated map-side.
+    """
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(d.name).alias("dimension"),
+                F.col(d.column).alias("label"),
+                (F.col(d.sequence) if d.sequence else F.lit(None).cast("int")).alias("sequence"),
+                F.lit(d.max_length).alias("max_length"),
+            )
+            for d in dims
+        ],
+        F.struct(
+            F.lit(DELIVERY_MARKER).alias("dimension"),
+            F.lit(None).cast("string").alias("label"),
+            F.lit(None).cast("int").alias("sequence"),
+            F.lit(0).alias("max_length"),
+        ),
+    )
+    usable = (F.col("dimension") == DELIVERY_MARKER) | (
+        F.col("label").isNotNull() & (F.length("label") <= F.col("max_length"))
+    )
+    return (
+        extract.select("batch_id", "load_dts", F.inline(pairs))
+        .where(usable)
+        .groupBy("batch_id", "load_dts", "dimension", "label", "sequence")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def member_candidates(rows: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
     """One row per (dimension, key) seen in the deal rows, described by its first batch.
 
@@ -114,10 +153,15 @@ def member_candidates(rows: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS)
     # the string minimum, which Spark computes with a sort-based aggregate.
     spellings = (
         label_observations(rows, dims)
-        .groupBy("batch_id", "dimension", "key", "label", "sequence")
+        .groupBy("batch_id", "dimension", "label", "sequence")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    per_batch = spellings.groupBy("dimension", "key", "batch_id").agg(
+    return candidates_from_spellings(spellings)
+
+
+def candidates_from_spellings(spellings: DataFrame) -> DataFrame:
+    """member_candidates from counted spellings (batch_id, dimension, label, sequence, rows)."""
+    per_batch = spellings.withColumn("key", label_key("label")).groupBy("dimension", "key", "batch_id").agg(
         F.min(F.rtrim("label")).alias("label"),
         F.min("sequence").alias("seq_min"),
         F.max("sequence").alias("seq_max"),
@@ -154,9 +198,14 @@ def member_labels(rows: DataFrame, members: DataFrame, dims: tuple[Dimension, ..
     Existing members keep their spelling and sequence; new ones take them from
     their first batch. Lazy: nothing runs until the result is used.
     """
+    return labels_from_candidates(member_candidates(rows, dims), members, dims)
+
+
+def labels_from_candidates(candidates: DataFrame, members: DataFrame, dims: tuple[Dimension, ...] = DIMENSIONS) -> DataFrame:
+    """member_labels from member candidates and the existing members."""
     names = [d.name for d in dims]
     old = existing_members(members).where(F.col("dimension").isin(names))
-    new = member_candidates(rows, dims).join(old.select("dimension", "key"), ["dimension", "key"], "left_anti")
+    new = candidates.join(old.select("dimension", "key"), ["dimension", "key"], "left_anti")
     return old.select(
         "dimension",
         "key",

@@ -12,8 +12,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmstar.operators.dimensions import member_labels, upsert_dimensions
-from crmstar.operators.materialize import SizedTable
+from pyspark.sql import functions as F
+
+from crmstar.operators.dimensions import (
+    DELIVERY_MARKER,
+    candidates_from_spellings,
+    delivery_spellings,
+    labels_from_candidates,
+    upsert_dimensions,
+)
+from crmstar.operators.materialize import SizedTable, cut_lineage
 from crmstar.sources.tables import first_deliveries, read_deal_extract, read_input, read_members, spread
 
 
@@ -30,7 +38,9 @@ class DealInputs:
     @cached_property
     def members(self) -> DataFrame:
         """Dimension members already in the warehouse."""
-        return read_members(self.spark, self.tables_dir)
+        # Read once and written out: every plan then scans a few dozen stored
+        # rows instead of repeating the de-duplication.
+        return cut_lineage(read_members(self.spark, self.tables_dir))
 
     @cached_property
     def batch_log(self) -> DataFrame:
@@ -41,10 +51,18 @@ class DealInputs:
     def feed_text(self) -> DataFrame:
         return spread(read_input(self.spark, self.tables_dir, "deal_feed_text"))
 
+    @cached_property
+    def spellings(self) -> DataFrame:
+        """Label spellings per delivery and dimension, with row counts, materialised (one pass)."""
+        return cut_lineage(delivery_spellings(self.extract))
+
     @cached_property
     def deliveries(self) -> SizedTable:
-        """Earliest (batch_id, load_dts) of each batch, materialised."""
-        return SizedTable.of(first_deliveries(self.extract))
+        """Earliest (batch_id, load_dts) of each batch, materialised.
+
+        Taken from the spellings table, in which every delivery appears.
+        """
+        return SizedTable.of(first_deliveries(self.spellings.select("batch_id", "load_dts")))
 
     @property
     def rows(self) -> DataFrame:
@@ -53,8 +71,14 @@ class DealInputs:
 
     @cached_property
     def labels(self) -> SizedTable:
-        """Spelling and sequence of every member the deal rows use, materialised."""
-        return SizedTable.of(member_labels(self.rows, self.members))
+        """Spelling and sequence of every member the deal rows use, materialised.
+
+        Computed from the spellings of each batch's first delivery, so no
+        further pass over the extract is needed.
+        """
+        first = self.spellings.join(self.deliveries.for_join(), ["batch_id", "load_dts"], "left_semi")
+        spelled = first.where(F.col("dimension") != DELIVERY_MARKER).drop("load_dts")
+        return SizedTable.of(labels_from_candidates(candidates_from_spellings(spelled), self.members))
 
     @cached_property
     def dimensions(self) -> SizedTable:
