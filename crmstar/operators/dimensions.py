@@ -260,7 +260,9 @@ def raise_on_conflicts(conflicts: DataFrame, show: int = 50) -> None:
         raise SequenceConflictError(f"sequence conflicts block the dimension load: {listing}")
 
 
-def upsert_dimensions(rows: DataFrame, members: DataFrame, check: bool = True) -> DataFrame:
+def upsert_dimensions(
+    rows: DataFrame, members: DataFrame, check: bool = True, candidates: DataFrame | None = None
+) -> DataFrame:
     """All seven dimensions after adding the labels first seen in the deal rows.
 
     Existing members return unchanged with is_new false. New members get ids
@@ -268,11 +270,14 @@ def upsert_dimensions(rows: DataFrame, members: DataFrame, check: bool = True) -
     first batch and then label, so reruns give the same ids. Raises
     SequenceConflictError before anything is written if a new status or stage
     label carries two sequences in its first batch. The candidates for new
-    members are computed once (one pass over the deal rows) and written out;
-    the conflict check and the numbering both read that small table.
+    members are computed once (one pass over the deal rows, or given as
+    `candidates`, see member_candidates) and written out; the conflict check
+    and the numbering both read that small table.
     """
     existing = existing_members(members).select("dimension", "key")
-    candidates = cut_lineage(member_candidates(rows).join(existing, ["dimension", "key"], "left_anti"))
+    if candidates is None:
+        candidates = member_candidates(rows)
+    candidates = cut_lineage(candidates.join(existing, ["dimension", "key"], "left_anti"))
     if check:
         conflicts = candidates.where(F.col("dimension").isin([d.name for d in DIMENSIONS if d.sequence]))
         raise_on_conflicts(conflicts.where(sequence_conflict()))

@@ -70,17 +70,22 @@ class DealInputs:
         return spread(self.extract).join(self.deliveries.for_join(), ["batch_id", "load_dts"], "left_semi")
 
     @cached_property
-    def labels(self) -> SizedTable:
-        """Spelling and sequence of every member the deal rows use, materialised.
+    def candidates(self) -> DataFrame:
+        """Every member the deal rows carry, described by its first batch, materialised.
 
         Computed from the spellings of each batch's first delivery, so no
         further pass over the extract is needed.
         """
         first = self.spellings.join(self.deliveries.for_join(), ["batch_id", "load_dts"], "left_semi")
         spelled = first.where(F.col("dimension") != DELIVERY_MARKER).drop("load_dts")
-        return SizedTable.of(labels_from_candidates(candidates_from_spellings(spelled), self.members))
+        return cut_lineage(candidates_from_spellings(spelled))
+
+    @cached_property
+    def labels(self) -> SizedTable:
+        """Spelling and sequence of every member the deal rows use, materialised."""
+        return SizedTable.of(labels_from_candidates(self.candidates, self.members))
 
     @cached_property
     def dimensions(self) -> SizedTable:
         """All seven dimensions with ids after the upsert, materialised."""
-        return SizedTable.of(upsert_dimensions(self.rows, self.members))
+        return SizedTable.of(upsert_dimensions(self.rows, self.members, candidates=self.candidates))
