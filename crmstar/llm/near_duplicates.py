@@ -25,6 +25,11 @@ SHINGLE_WORDS = 5
 # A pair of similarity 0.75 shares no band with probability (1 - 0.75**6)**56, under 1 in 50,000.
 BANDS = 56
 BAND_VALUES = 6
+# Members of a bucket to which all others are compared at first; chosen by hash, the same ones in all buckets of a large group.
+HUBS = 4
+# So many bands are joined for a first, a second and the last comparison within buckets. Joined
+# bands propose few pairs, the most alike; what these link needs no comparison later.
+WIDTHS = (3, 2, 1)
 _CHUNK = 4096
 
 
@@ -76,23 +81,36 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("doc_id"), pa.array([shingles(x).view(np.int64) for x in texts_of(part)], pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap by the percentage of their union."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, f"doc_id {kind}, shingles array<bigint>"))
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total")).where(
         100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def pairs_apart(docs: DataFrame, components: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that share `width` joined bands but no component yet, and whose sizes allow the similarity.
+
+    In each bucket, members outside the smallest component are paired with the
+    others, so a bucket that is one component but for a few costs only those few.
+    """
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS // width - 1)), lambda i: F.xxhash64(i, F.slice("bands", i * width + 1, width)))
+    named = docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+    labelled = named.select(F.explode(bands).alias("band"), "doc_id", "n_shingles", "label")
+    split = labelled.groupBy("band").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main < other").select("band", "main")
+    apart = cut_lineage(labelled.join(split, "band"))
+    one, two = apart.where("label != main").alias("one"), apart.alias("two")
+    near_size = 100 * F.least("one.n_shingles", "two.n_shingles") >= percent * F.greatest("one.n_shingles", "two.n_shingles")
+    met = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.label") > F.col("two.label")) & near_size)
+    return met.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document: n_shingles, component_id (the smallest doc_id linked to it, directly or not) and kept.
 
     Documents with equal shingle sets count as one from the start. In each
-    bucket of a band, the rest are first linked to the bucket's smallest member,
+    bucket of a band, the rest are first compared with a few of its members,
     which joins large groups without listing their pairs. Only then are members
     of a bucket that are still apart compared with each other, so no link is lost.
     A document without words is linked with nothing; so is a row with a null
@@ -104,22 +122,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = cut_lineage(sketch.where("set_key is not null").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first")))
     firsts = sketch.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     members = firsts.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
-    hubs = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    buckets = cut_lineage(members.join(hubs.select("band", "hub"), "band"))
-
-    stars = buckets.where("doc_id != hub").groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("b"))
-    links = cut_lineage(confirmed(stars, docs, percent))
-    joined = connected_components(links)
-
-    label = F.coalesce("component", "doc_id").alias("label")
-    labelled = buckets.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", "n_shingles", label)
-    split = labelled.groupBy("band").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main < other").select("band", "main")
-    apart = cut_lineage(labelled.join(split, "band"))
-    one, two = apart.where("label != main").alias("one"), apart.alias("two")
-    near_size = 100 * F.least("one.n_shingles", "two.n_shingles") >= percent * F.greatest("one.n_shingles", "two.n_shingles")
-    rest = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.label") > F.col("two.label")) & near_size)
-    more = confirmed(rest.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct(), docs, percent)
-    components = connected_components(links.unionByName(more))
+    hubs = members.groupBy("band").agg(
+        F.count("*").alias("n"), *[F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("order"), F.col("doc_id").alias("hub"))).alias(f"hub{k}") for k in range(HUBS)])
+    # One plan at every size: the bands of all documents are too many to broadcast.
+    buckets = members.join(hubs.where("n > 1").drop("n").hint("merge"), "band")
+    met = cut_lineage(buckets.groupBy("doc_id").agg(*[F.min(f"hub{k}").alias(f"hub{k}") for k in range(HUBS)]))
+    candidates = cut_lineage(firsts.join(met.select("doc_id"), "doc_id", "left_semi"))
+    texts = docs.select("doc_id", "text").join(met.select("doc_id"), "doc_id", "left_semi")
+    sets = cut_lineage(texts.mapInArrow(_sets, f"doc_id {kind}, shingles array<bigint>").dropDuplicates(["doc_id"]))
+
+    stars = met.select("doc_id", F.explode(F.array(*[f"hub{k}.hub" for k in range(HUBS)])).alias("hub")).where("doc_id != hub").select(
+        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
+    components = connected_components(confirmed(stars, sets, percent))
+    for width in WIDTHS:
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        more = confirmed(pairs_apart(candidates, components, width, percent), sets, percent)
+        components = connected_components(known.unionByName(more))
 
     named = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
