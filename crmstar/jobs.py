@@ -25,7 +25,6 @@ from crmstar.plans import load as L
 from crmstar.plans import refresh as RF
 from crmstar.plans import warehouse as W
 from crmstar.sources import landing as LF
-from crmstar.sources.tables import spread
 from crmstar.plans import reports as A
 from crmstar.plans.inputs import DealInputs
 from crmstar.plans.view import VIEW_COLUMNS, deal_view as _deal_view
@@ -221,7 +220,7 @@ def label_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.staging_column_profile(spread(DealInputs(spark, tables_dir).extract))
+    return Q.staging_column_profile(DealInputs(spark, tables_dir).extract)
 
 
 def reconcile_expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,8 +318,12 @@ def load_warehouse_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a new warehouse to the state that the run log records, then resume the load in it."""
     inputs = DealInputs(spark, tables_dir)
     warehouse = L.Warehouse(spark, _warehouse_root(spark, tables_dir, "resumed", fresh=True))
+    committed = inputs.batch_log.where("outcome = 'committed'").select("batch_id").distinct()
+    if not inputs.extract.join(committed, "batch_id", "left_semi").isEmpty():
+        L.load_warehouse_batches(inputs, warehouse, only=committed)
     return L.resume_interrupted_load(inputs, warehouse, inputs.batch_log)
 
 

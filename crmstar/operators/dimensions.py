@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from crmstar.functions.rules import LABEL_MAX_LENGTH, ORG_SIZE_MAX_LENGTH, label_key
 from crmstar.operators.indexing import with_position
-from crmstar.operators.materialize import SizedTable, cut_lineage
+from crmstar.operators.materialize import SizedTable, cut_lineage, scratch_path
 
 
 @dataclass(frozen=True)
@@ -243,21 +243,23 @@ class SequenceConflictError(ValueError):
     """New status or stage labels arrive with more than one sequence."""
 
 
-def check_no_sequence_conflicts(rows: DataFrame, members: DataFrame, show: int = 50) -> None:
+def check_no_sequence_conflicts(rows: DataFrame, members: DataFrame) -> None:
     """Fail, listing the conflicts, if any new status or stage label has two sequences."""
-    raise_on_conflicts(sequence_conflicts(rows, members), show)
+    raise_on_conflicts(sequence_conflicts(rows, members))
 
 
-def raise_on_conflicts(conflicts: DataFrame, show: int = 50) -> None:
-    """Raise SequenceConflictError listing up to `show` of the given conflicts, if there are any."""
-    found = conflicts.orderBy("dimension", "label").limit(show).collect()
+def raise_on_conflicts(conflicts: DataFrame) -> None:
+    """Raise SequenceConflictError if there are conflicts; all are in the table that it names, the first in its text."""
+    path = scratch_path(conflicts.sparkSession, "sequence-conflicts")
+    conflicts.write.parquet(path)
+    found = conflicts.sparkSession.read.parquet(path).orderBy("dimension", "label").limit(10).collect()
     if found:
         listing = "; ".join(
             f"{r.dimension} {r.label!r} in batch {r.first_batch_id}: sequences "
             f"{r.seq_min}..{r.seq_max}{' and null' if r.seq_has_null else ''}"
             for r in found
         )
-        raise SequenceConflictError(f"sequence conflicts block the dimension load: {listing}")
+        raise SequenceConflictError(f"sequence conflicts block the dimension load; all are in {path}: {listing}")
 
 
 def upsert_dimensions(

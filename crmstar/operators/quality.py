@@ -345,7 +345,7 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str], tolerance: flo
     for k in keys:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
-    joined = left.alias("l").join(right.alias("r"), cond, "full_outer")
+    joined = left.withColumn("_present", F.lit(True)).alias("l").join(right.withColumn("_present", F.lit(True)).alias("r"), cond, "full_outer")
     numeric = {f.name for f in left.schema.fields if f.dataType.typeName() in ("decimal", "double", "float", "integer", "long", "short")}
     diffs = []
     for c in values:
@@ -355,14 +355,9 @@ def reconcile(left: DataFrame, right: DataFrame, keys: list[str], tolerance: flo
         else:
             differs = ~lv.eqNullSafe(rv)
         diffs.append(F.when(differs, F.lit(c)))
-    left_present = F.lit(False)
-    right_present = F.lit(False)
-    for k in keys:
-        left_present = left_present | F.col(f"l.{k}").isNotNull()
-        right_present = right_present | F.col(f"r.{k}").isNotNull()
     status = (
-        F.when(~right_present, F.lit("only_left"))
-        .when(~left_present, F.lit("only_right"))
+        F.when(F.col("r._present").isNull(), F.lit("only_left"))
+        .when(F.col("l._present").isNull(), F.lit("only_right"))
         .otherwise(F.lit("differs"))
     )
     differing = F.filter(F.array(*diffs), lambda x: x.isNotNull()) if diffs else F.array().cast("array<string>")

@@ -258,7 +258,9 @@ def product_market_matrix(view: DataFrame, rows: str = "country", products=MATRI
     other = F.coalesce(
         M.n(closed & ~F.coalesce(R.label_in("product", known), F.lit(False))), F.lit(0).cast("bigint")
     ).alias("other_products")
-    cube = view.rollup(rows).agg(*counts, other, F.grouping(rows).alias("_g"))
+    # The total is an aggregate of its own, so an empty view has one too.
+    grand = view.agg(*counts, other).select(F.lit(None).cast(view.schema[rows].dataType).alias(rows), "*", F.lit(1).alias("_g"))
+    cube = view.groupBy(rows).agg(*counts, other).withColumn("_g", F.lit(0)).unionByName(grand)
     names = [name for name, _ in products] + ["other_products"]
     total = sum((F.col(c) for c in names[1:]), F.col(names[0]))
     return cube.select(rows, (F.col("_g") == 1).alias("is_total"), *names, total.alias("total"))

@@ -80,25 +80,6 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that has fewer splits than the cluster has cores.
-
-    A Parquet file splits only at row-group boundaries, so a table stored as
-    one or two large row groups is read by one or two tasks and every
-    per-row step before the first shuffle runs on them alone. Only then are
-    the rows spread round-robin over all cores; a large table, read in
-    thousands of splits, is left as it is and pays no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hashing a row's position in its split spreads rows evenly, and a retried
-    # task reproduces the same positions, so no sort before the shuffle is
-    # needed (round-robin needs one to stay deterministic).
-    spread_key = "_spread_key"
-    return df.withColumn(spread_key, F.monotonically_increasing_id()).repartition(cores, spread_key).drop(spread_key)
-
-
 def read_deal_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "deal_extract")
 

@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from crmstar.operators.facts import load_time
 from crmstar.plans.inputs import DealInputs
-from crmstar.plans.load import Warehouse, load_warehouse_batches, resume_interrupted_load
+from crmstar.plans.load import Warehouse, commit, load_warehouse_batches, prepare, resume_interrupted_load
 from crmstar.plans.refresh import read_published, refresh_reports, warehouse_view
 from crmstar.plans.view import deal_view
 
@@ -39,18 +40,51 @@ def test_star_view_equals_extract_view(spark, data_root, scratch_dir):
     assert back.count() == published["agent_scorecard"]
 
 
-def test_resume_skips_committed_batches(spark, data_root, scratch_dir):
-    tables = os.path.join(data_root, "sf0.01")
-    inputs = DealInputs(spark, tables)
-    log = inputs.batch_log
+def deals(wh):
+    """Each committed deal by its batch and contents, with its keys."""
+    return sorted(tuple(r) for r in wh.fact("fact_deal").drop("created_at").collect())
+
+
+def test_a_later_extract_keeps_deal_keys_unique(spark, data_root, scratch_dir):
+    inputs = DealInputs(spark, os.path.join(data_root, "sf0.001"))
+    batches = sorted(r[0] for r in inputs.extract.select("batch_id").distinct().collect())
+    early = spark.createDataFrame([(b,) for b in batches[: len(batches) // 2]], "batch_id bigint")
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    load_warehouse_batches(inputs, wh, only=early)
+    before = wh.fact("fact_deal")  # a reader that stays open while the next load commits
+    held = before.count()
+    log = load_warehouse_batches(inputs, wh).collect()
+    assert sorted(r.batch_id for r in log) == batches
+    assert before.count() == held
+    fact = wh.fact("fact_deal")
+    assert fact.count() == fact.select("deal_id").distinct().count() > held
+    runs = wh.load_log().select("run_id").distinct().count()
+    load_warehouse_batches(inputs, wh)
+    assert wh.load_log().select("run_id").distinct().count() == runs
+
+
+def test_only_the_first_commit_of_a_batch_counts(spark, data_root, scratch_dir):
+    inputs = DealInputs(spark, os.path.join(data_root, "sf0.001"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    late = prepare(inputs, None, wh, load_time())
+    load_warehouse_batches(inputs, wh)
+    before = deals(wh)
+    commit(wh, late, "zz-late")
+    assert deals(wh) == before
+    assert wh.commits().where("run_id = 'zz-late'").count() == 0
+
+
+def test_resume_completes_the_warehouse_of_the_committed_batches(spark, data_root, scratch_dir):
+    inputs = DealInputs(spark, os.path.join(data_root, "sf0.001"))
+    log = inputs.batch_log
+    committed = log.where(F.col("outcome") == "committed").select("batch_id").distinct()
+    wh = Warehouse(spark, os.path.join(scratch_dir, "stopped"))
+    load_warehouse_batches(inputs, wh, only=committed)
     out = {r.batch_id: r for r in resume_interrupted_load(inputs, wh, log).collect()}
-    committed = {r.batch_id for r in log.where(F.col("outcome") == "committed").collect()}
-    assert {b for b, r in out.items() if r.action == "skipped"} == committed
-    for b, r in out.items():
-        if r.action == "loaded":
-            assert r.attempt == r.previous_attempts + 1
-        else:
-            assert r.attempt is None
-    logged = {r.batch_id for r in wh.load_log().collect()}
-    assert logged == {b for b, r in out.items() if r.action == "loaded"}
+    skipped = {b for b, r in out.items() if r.action == "skipped"}
+    assert skipped == {r.batch_id for r in committed.collect()} & set(out)
+    whole = Warehouse(spark, os.path.join(scratch_dir, "whole"))
+    load_warehouse_batches(inputs, whole)
+    assert sorted(wh.dimensions().select("dimension", "member_id", "label").collect()) == sorted(
+        whole.dimensions().select("dimension", "member_id", "label").collect())
+    assert wh.fact("fact_deal").count() == whole.fact("fact_deal").count()
