@@ -17,8 +17,6 @@ import numpy as np
 
 END_ID = 2
 CACHED_WORDS = 1_000_000  # bounds a worker's memory; a full cache starts anew
-# Where a space may not simply separate: beside other white space, or at either end.
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
 _BEFORE_SPACED_WORD = re.compile(r"(?<=\S)(?= \S)")
 # Words that can stand between marks: no white space within, no special token, no mark.
 _SPACED_WORD = re.compile(r" (?:(?!<\|)\S)+")
@@ -43,16 +41,27 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.keeps_spaces = keeps_spaces
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | bytes, bytes] = {}
 
-    def parts(self, text: str) -> list[str]:
-        """The text cut where no token can reach across; the parts' ids in a row are the text's."""
+    def parts(self, text: str) -> list[str | bytes]:
+        """The text cut where no token can reach across; the parts' ids in a row are the text's.
+
+        Where spaces count, a part had one before it, unless it begins with a
+        line break or is bytes, as the first part is.
+        """
         if not self.keeps_spaces:
             return text.replace("\n", " ").split(" ")
-        if _UNEVEN.search(text):
-            return _BEFORE_SPACED_WORD.split(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *[part if part[:1] == "\n" else " " + part for part in rest]]
+        parts = text.replace("\n", " \n").split(" ")
+        if "" in parts or "\n" in parts:  # white space beside a space or a line break, or at either end
+            parts = [part[i > 0 :] for i, part in enumerate(_BEFORE_SPACED_WORD.split(text))]
+        parts[0] = parts[0].encode("utf-8", "surrogatepass")
+        return parts
+
+    def spelled(self, part: str | bytes) -> str:
+        """The stretch of text that a part stands for."""
+        if isinstance(part, bytes):
+            return part.decode("utf-8", "surrogatepass")
+        return " " + part if self.keeps_spaces and part[:1] != "\n" else part
 
     def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """The words with their packed ids, in any order.
@@ -81,7 +90,9 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = set(filterfalse(self.known.__contains__, chain.from_iterable(cut)))
-        self.known.update(self.encode_words(list(new)))
+        spelled = {part: self.spelled(part) for part in new}
+        ids = dict(self.encode_words(list(set(spelled.values()))))
+        self.known.update((part, ids[word]) for part, word in spelled.items())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), self.dtype) for parts in cut]
 
 
