@@ -27,9 +27,9 @@ BANDS = 56
 BAND_VALUES = 6
 # Members of a bucket to which all others are compared at first; chosen by hash, the same ones in all buckets of a large group.
 HUBS = 4
-# So many bands are joined for a first, a second and the last comparison within buckets. Joined
-# bands propose few pairs, the most alike; what these link needs no comparison later.
-WIDTHS = (3, 2, 1)
+# So many bands are joined to compare members of a bucket that are still apart after that. Joined
+# bands propose few pairs, the most alike.
+WIDTH = 3
 _CHUNK = 4096
 
 
@@ -89,13 +89,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
-def pairs_apart(docs: DataFrame, components: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) that share `width` joined bands but no component yet, and whose sizes allow the similarity.
+def pairs_alike(docs: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share joined bands but no component yet, and whose sizes allow the similarity.
 
     In each bucket, members outside the smallest component are paired with the
     others, so a bucket that is one component but for a few costs only those few.
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS // width - 1)), lambda i: F.xxhash64(i, F.slice("bands", i * width + 1, width)))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS // WIDTH - 1)), lambda i: F.xxhash64(i, F.slice("bands", i * WIDTH + 1, WIDTH)))
     named = docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
     labelled = named.select(F.explode(bands).alias("band"), "doc_id", "n_shingles", "label")
     split = labelled.groupBy("band").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main < other").select("band", "main")
@@ -106,13 +106,47 @@ def pairs_apart(docs: DataFrame, components: DataFrame, width: int, percent: int
     return met.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct()
 
 
+def pairs_by_rare_shingles(docs: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that share a band but no component yet and may have the similarity.
+
+    With each document's shingles in order, rarest first, two documents alike
+    enough must share one early in both: behind the first they share, enough have
+    to follow. So copies that each differ from the original in their own way,
+    and fall just short of the similarity, are told apart without being paired.
+    """
+    labelled = cut_lineage(docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("label"), F.explode("bands").alias("band")))
+    split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+    apart = labelled.join(split, "band", "left_semi").select("doc_id", "label").distinct()
+    lists = cut_lineage(sets.join(apart, "doc_id"))
+    single = lists.select("doc_id", F.explode("shingles").alias("shingle"))
+    frequent = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")  # what one document alone has comes first, and matches nothing
+    ordered = single.join(frequent, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    size = F.size("shingles")
+    alone = size - F.size("common")
+    early = F.greatest(F.floor(size * (100 - percent) / 100).cast("int") + 1 - alone, F.lit(0))
+    placed = lists.join(ordered, "doc_id").select("doc_id", "label", size.alias("size"), alone.alias("alone"), F.slice("common", F.lit(1), early).alias("early"))
+    placed = cut_lineage(placed.select("doc_id", "label", "size", "alone", F.posexplode("early").alias("place", "own")).select(
+        F.col("own.shingle").alias("shingle"), "doc_id", "label", "size", (F.col("size") - F.col("alone") - F.col("place")).alias("left")))
+
+    # A shingle's largest component is compared with the others only, never within itself.
+    held = placed.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+    mixed_ones = held.groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("most"), F.count("*").alias("labels")).where("labels > 1")
+    met = placed.join(mixed_ones.select("shingle", F.col("most.label").alias("main")), "shingle")
+    one, two = met.where("label != main").alias("one"), met.alias("two")
+    enough = (100 + percent) * F.least("one.left", "two.left") >= percent * (F.col("one.size") + F.col("two.size"))
+    once = (F.col("two.label") == F.col("two.main")) | (F.col("one.label") > F.col("two.label"))
+    pairs = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.label") != F.col("two.label")) & once & enough)
+    return pairs.select(F.greatest("one.doc_id", "two.doc_id").alias("a"), F.least("one.doc_id", "two.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document: n_shingles, component_id (the smallest doc_id linked to it, directly or not) and kept.
 
     Documents with equal shingle sets count as one from the start. In each
     bucket of a band, the rest are first compared with a few of its members,
-    which joins large groups without listing their pairs. Only then are members
-    of a bucket that are still apart compared with each other, so no link is lost.
+    which joins large groups without listing their pairs. Members of a bucket that
+    are still apart are then found by the rare shingles they share, so no link is lost.
     A document without words is linked with nothing; so is a row with a null
     doc_id, whose component_id is null and which is kept. Repeated rows share
     their result. Other input columns are ignored.
@@ -121,12 +155,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sketch = cut_lineage(docs.select("doc_id", "text").mapInArrow(_sketch, f"doc_id {kind}, n_shingles bigint, set_key bigint, bands array<bigint>"))
     classes = cut_lineage(sketch.where("set_key is not null").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first")))
     firsts = sketch.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = firsts.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
-    hubs = members.groupBy("band").agg(
-        F.count("*").alias("n"), *[F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("order"), F.col("doc_id").alias("hub"))).alias(f"hub{k}") for k in range(HUBS)])
+    members = firsts.select(F.explode("bands").alias("band"), "doc_id")
     # One plan at every size: the bands of all documents are too many to broadcast.
-    buckets = members.join(hubs.where("n > 1").drop("n").hint("merge"), "band")
-    met = cut_lineage(buckets.groupBy("doc_id").agg(*[F.min(f"hub{k}").alias(f"hub{k}") for k in range(HUBS)]))
+    shared = cut_lineage(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band").hint("merge"), "band"))
+    hubs = shared.groupBy("band").agg(
+        *[F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("order"), F.col("doc_id").alias("hub"))).alias(f"hub{k}") for k in range(HUBS)])
+    met = cut_lineage(shared.join(hubs, "band").groupBy("doc_id").agg(*[F.min(f"hub{k}").alias(f"hub{k}") for k in range(HUBS)]))
     candidates = cut_lineage(firsts.join(met.select("doc_id"), "doc_id", "left_semi"))
     texts = docs.select("doc_id", "text").join(met.select("doc_id"), "doc_id", "left_semi")
     sets = cut_lineage(texts.mapInArrow(_sets, f"doc_id {kind}, shingles array<bigint>").dropDuplicates(["doc_id"]))
@@ -134,9 +168,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     stars = met.select("doc_id", F.explode(F.array(*[f"hub{k}.hub" for k in range(HUBS)])).alias("hub")).where("doc_id != hub").select(
         F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     components = connected_components(confirmed(stars, sets, percent))
-    for width in WIDTHS:
+    for find in (pairs_alike, pairs_by_rare_shingles):
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        more = confirmed(pairs_apart(candidates, components, width, percent), sets, percent)
+        more = confirmed(find(candidates, sets, components, percent), sets, percent)
         components = connected_components(known.unionByName(more))
 
     named = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
