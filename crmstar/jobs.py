@@ -13,7 +13,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crmstar.functions import rules as R
 from crmstar.operators import dimensions as D
 from crmstar.operators import facts as FX
 from crmstar.operators import keys as K
@@ -27,7 +29,7 @@ from crmstar.plans import warehouse as W
 from crmstar.sources import landing as LF
 from crmstar.plans import reports as A
 from crmstar.plans.inputs import DealInputs
-from crmstar.plans.view import VIEW_COLUMNS, deal_view as _deal_view
+from crmstar.plans.view import VIEW_COLUMNS, deal_view as _deal_view, in_window
 
 
 def _view(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -191,7 +193,8 @@ def win_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dropped_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.dropped_deals(DealInputs(spark, tables_dir).rows).drop("deal_value")
+    dropped = Q.dropped_deals(DealInputs(spark, tables_dir).rows)
+    return _stored(dropped, tables_dir, "dropped_deals").drop("deal_value")
 
 
 def dropped_deal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,14 +227,24 @@ def staging_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.reconcile_expected_value(_view(spark, tables_dir))
+    _, loaded = _loaded(spark, tables_dir)
+    forecast = _stored(FX.fact_deal_forecast(loaded), tables_dir, "fact_deal_forecast")
+    reported = FX.fact_deal(loaded).where(in_window(R.REPORT_FROM, R.REPORT_TO) & F.col("status_id").isNotNull())
+    return Q.reconcile_expected_value(reported, forecast)
 
 
-# Dimensions, keys and facts.
+# Dimensions, keys and facts. Each run writes its tables to a folder of its own and returns them as stored.
+
+
+def _stored(df: DataFrame, tables_dir: str, table: str) -> DataFrame:
+    root = _warehouse_root(df.sparkSession, tables_dir, "facts", fresh=True)
+    return W.write_table(df, root, table, by="batch_id")
 
 
 def upsert_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DealInputs(spark, tables_dir).dimensions.df.select("dimension", "member_id", "label", "sequence", "is_new")
+    members = DealInputs(spark, tables_dir).dimensions.df
+    W.write_dimensions(members, _warehouse_root(spark, tables_dir, "dimensions", fresh=True))
+    return members.select("dimension", "member_id", "label", "sequence", "is_new")
 
 
 def dimension_sequence_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,15 +265,17 @@ def _loaded(spark: SparkSession, tables_dir: str):
 
 
 def build_fact_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FX.fact_deal(_loaded(spark, tables_dir)[1])
+    return _stored(FX.fact_deal(_loaded(spark, tables_dir)[1]), tables_dir, "fact_deal")
 
 
 def build_fact_deal_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FX.fact_deal_status(_loaded(spark, tables_dir)[1]).select(*FX.FACT_STATUS_COLUMNS)
+    facts = FX.fact_deal_status(_loaded(spark, tables_dir)[1])
+    return _stored(facts, tables_dir, "fact_deal_status").select(*FX.FACT_STATUS_COLUMNS)
 
 
 def build_fact_deal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FX.fact_deal_forecast(_loaded(spark, tables_dir)[1]).select(*FX.FACT_FORECAST_COLUMNS)
+    facts = FX.fact_deal_forecast(_loaded(spark, tables_dir)[1])
+    return _stored(facts, tables_dir, "fact_deal_forecast").select(*FX.FACT_FORECAST_COLUMNS)
 
 
 def _facts(spark: SparkSession, tables_dir: str):
@@ -303,8 +318,15 @@ def land_deal_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LF.land(inputs.feed_text, root)
 
 
+def land_csv_files(spark: SparkSession, files: str) -> DataFrame:
+    """Land a folder of CSV deal files: number their lines, stage the valid ones, quarantine the others."""
+    root = _warehouse_root(spark, files, "landing", fresh=True)
+    return LF.land(LF.read_landed_files(spark, files), root)
+
+
 def quarantine_bad_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LF.quarantined_fields(LF.conformed_lines(DealInputs(spark, tables_dir).feed_text))
+    rejected = LF.quarantined_fields(LF.conformed_lines(DealInputs(spark, tables_dir).feed_text))
+    return W.write_table(rejected, _warehouse_root(spark, tables_dir, "landing", fresh=True), "quarantine")
 
 
 def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -316,19 +316,20 @@ def staging_column_profile(extract: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_expected_value(view: DataFrame) -> DataFrame:
-    """Per acquisition month: unrounded report value against the cent-rounded stored value.
+def reconcile_expected_value(deals: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per acquisition month: the deals' unrounded expected value against what the forecast fact stores.
 
-    The stored value is the forecast fact's rule applied to the same deal row,
-    so pairing each view deal with its forecast row needs no join.
+    A deal without a stored value where one is due counts as differing.
     """
-    stored = R.stored_expected_value("deal_value", "probability_pct")
-    report = F.col("expected_value")
-    return view.groupBy(R.month_start("lead_acquisition_date").alias("month_start")).agg(
-        F.coalesce(F.sum(report), F.lit(0)).cast("decimal(38,6)").alias("report_value"),
-        F.coalesce(F.sum(stored), F.lit(0)).cast("decimal(28,2)").alias("stored_value"),
-        (F.coalesce(F.sum(stored), F.lit(0)) - F.coalesce(F.sum(report), F.lit(0))).cast("decimal(38,6)").alias("difference"),
-        F.count_if(F.coalesce(stored != report, F.lit(False))).alias("deals_differing"),
+    paired = deals.select(
+        "deal_id", "lead_acquisition_date", R.expected_value("deal_value", "probability_pct").alias("report")
+    ).join(forecast.select("deal_id", F.col("expected_value").alias("stored")), "deal_id", "left")
+    stored, report = F.coalesce(F.sum("stored"), F.lit(0)), F.coalesce(F.sum("report"), F.lit(0))
+    return paired.groupBy(R.month_start("lead_acquisition_date").alias("month_start")).agg(
+        report.cast("decimal(38,6)").alias("report_value"),
+        stored.cast("decimal(28,2)").alias("stored_value"),
+        (stored - report).cast("decimal(38,6)").alias("difference"),
+        F.count_if(~F.col("stored").eqNullSafe(F.col("report"))).alias("deals_differing"),
     )
 
 

@@ -103,6 +103,27 @@ def seed_dimension(members: DataFrame, table: str) -> DataFrame:
     return picked.select(*[v.cast(t).alias(c) for v, (c, t, _, _) in zip(values, TABLES[table])])
 
 
+def write_table(df: DataFrame, root: str, name: str, by: str | None = None) -> DataFrame:
+    """Write df as a new table under root, partitioned by a column if named, and return the stored rows.
+
+    Rebalancing first gives each partition value few files, and splits a value
+    that holds a large share of the rows over several tasks.
+    """
+    path = os.path.join(root, name)
+    if by is None:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_dimensions(members: DataFrame, root: str) -> None:
+    """Write the members of each dimension as its declared table."""
+    for table in TABLES:
+        if table.startswith("dim_"):
+            write_table(seed_dimension(members, table), root, table)
+
+
 def create_warehouse(spark: SparkSession, root: str, members: DataFrame | None = None) -> DataFrame:
     """Declare every table with its schema, seed the dimensions with known members, write the catalogue.
 
