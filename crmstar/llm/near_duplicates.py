@@ -82,8 +82,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap by the percentage of their union."""
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    """The pairs (a, b) whose full shingle sets overlap by the percentage of their union.
+
+    Sets are far larger than pairs. The pairs are written first, so Spark knows
+    their size and need not shuffle the sets of documents in no pair.
+    """
+    pairs = cut_lineage(pairs)
+    of_b = sets.toDF("b", "of_b").join(pairs.select("b"), "b", "left_semi")
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(of_b, "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total")).where(
         100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
@@ -117,7 +123,7 @@ def pairs_by_rare_shingles(docs: DataFrame, sets: DataFrame, components: DataFra
     labelled = cut_lineage(docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("label"), F.explode("bands").alias("band")))
     split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    apart = labelled.join(split, "band", "left_semi").select("doc_id", "label").distinct()
+    apart = cut_lineage(labelled.join(split, "band", "left_semi").select("doc_id", "label").distinct())
     lists = cut_lineage(sets.join(apart, "doc_id"))
     single = lists.select("doc_id", F.explode("shingles").alias("shingle"))
     frequent = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")  # what one document alone has comes first, and matches nothing
