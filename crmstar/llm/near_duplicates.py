@@ -19,7 +19,7 @@ from crmstar.llm.columns import read_documents
 from crmstar.llm.components import connected_components
 from crmstar.llm.hashing import mixed, run_hashes, word_hashes
 from crmstar.llm.passages import texts_of
-from crmstar.operators.materialize import cut_lineage
+from crmstar.operators.materialize import SizedTable, cut_lineage
 
 SHINGLE_WORDS = 5
 # A pair of similarity 0.75 shares no band with probability (1 - 0.75**6)**56, under 1 in 50,000.
@@ -27,9 +27,9 @@ BANDS = 56
 BAND_VALUES = 6
 # Members of a bucket to which all others are compared at first; chosen by hash, the same ones in all buckets of a large group.
 HUBS = 4
-# So many bands are joined to compare members of a bucket that are still apart after that. Joined
-# bands propose few pairs, the most alike.
-WIDTH = 3
+# So many neighbouring bands are joined, one number after the other, to compare members of a bucket
+# that are still apart after that. The more bands, the more alike are the pairs they propose.
+WIDTHS = (3, 2)
 _CHUNK = 4096
 
 
@@ -95,21 +95,24 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
-def pairs_alike(docs: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share joined bands but no component yet, and whose sizes allow the similarity.
+def with_labels(docs: DataFrame, components: DataFrame) -> DataFrame:
+    """docs with each one's component as label; a document in none is its own."""
+    return docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
 
-    In each bucket, members outside the smallest component are paired with the
-    others, so a bucket that is one component but for a few costs only those few.
+
+def pairs_with_hubs(docs: DataFrame, components: DataFrame, percent: int, width: int) -> DataFrame:
+    """Pairs (a, b) of a document and a member of another component that has `width` neighbouring bands in common with it.
+
+    Each bucket compares its members with one of the smallest component there.
+    So a document is paired once a bucket, however many copies lie in it.
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS // WIDTH - 1)), lambda i: F.xxhash64(i, F.slice("bands", i * WIDTH + 1, WIDTH)))
-    named = docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
-    labelled = named.select(F.explode(bands).alias("band"), "doc_id", "n_shingles", "label")
-    split = labelled.groupBy("band").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main < other").select("band", "main")
-    apart = cut_lineage(labelled.join(split, "band"))
-    one, two = apart.where("label != main").alias("one"), apart.alias("two")
-    near_size = 100 * F.least("one.n_shingles", "two.n_shingles") >= percent * F.greatest("one.n_shingles", "two.n_shingles")
-    met = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.label") > F.col("two.label")) & near_size)
-    return met.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct()
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS // width - 1)), lambda i: F.xxhash64(i, F.slice("bands", i * width + 1, width)))
+    members = with_labels(docs, components).select(F.explode(bands).alias("band"), "doc_id", "n_shingles", "label")
+    hub = F.struct("label", F.xxhash64("doc_id", "band").alias("order"), "doc_id", "n_shingles")
+    hubs = members.groupBy("band").agg(F.min(hub).alias("hub"), F.max("label").alias("last")).where("hub.label < last").select("band", "hub")
+    near_size = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
+    met = members.join(hubs, "band").where((F.col("label") != F.col("hub.label")) & near_size)
+    return met.select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b")).distinct()
 
 
 def pairs_by_rare_shingles(docs: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -120,8 +123,7 @@ def pairs_by_rare_shingles(docs: DataFrame, sets: DataFrame, components: DataFra
     to follow. So copies that each differ from the original in their own way,
     and fall just short of the similarity, are told apart without being paired.
     """
-    labelled = cut_lineage(docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("label"), F.explode("bands").alias("band")))
+    labelled = cut_lineage(with_labels(docs, components).select("doc_id", "label", F.explode("bands").alias("band")))
     split = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
     apart = cut_lineage(labelled.join(split, "band", "left_semi").select("doc_id", "label").distinct())
     lists = cut_lineage(sets.join(apart, "doc_id"))
@@ -146,6 +148,11 @@ def pairs_by_rare_shingles(docs: DataFrame, sets: DataFrame, components: DataFra
     return pairs.select(F.greatest("one.doc_id", "two.doc_id").alias("a"), F.least("one.doc_id", "two.doc_id").alias("b")).distinct()
 
 
+def joined_by(links: DataFrame, components: DataFrame) -> DataFrame:
+    """The components after more links."""
+    return connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document: n_shingles, component_id (the smallest doc_id linked to it, directly or not) and kept.
 
@@ -168,16 +175,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         *[F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("order"), F.col("doc_id").alias("hub"))).alias(f"hub{k}") for k in range(HUBS)])
     met = cut_lineage(shared.join(hubs, "band").groupBy("doc_id").agg(*[F.min(f"hub{k}").alias(f"hub{k}") for k in range(HUBS)]))
     candidates = cut_lineage(firsts.join(met.select("doc_id"), "doc_id", "left_semi"))
-    texts = docs.select("doc_id", "text").join(met.select("doc_id"), "doc_id", "left_semi")
-    sets = cut_lineage(texts.mapInArrow(_sets, f"doc_id {kind}, shingles array<bigint>").dropDuplicates(["doc_id"]))
+    # A list of ids is far smaller than the texts, which stay where they are while the list can be shipped.
+    texts = docs.select("doc_id", "text").join(SizedTable.of(met.select("doc_id")).for_join(), "doc_id", "left_semi")
+    sets = cut_lineage(texts.dropDuplicates(["doc_id"]).mapInArrow(_sets, f"doc_id {kind}, shingles array<bigint>"))
 
     stars = met.select("doc_id", F.explode(F.array(*[f"hub{k}.hub" for k in range(HUBS)])).alias("hub")).where("doc_id != hub").select(
         F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
     components = connected_components(confirmed(stars, sets, percent))
-    for find in (pairs_alike, pairs_by_rare_shingles):
-        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        more = confirmed(find(candidates, sets, components, percent), sets, percent)
-        components = connected_components(known.unionByName(more))
+    for width in WIDTHS:
+        components = joined_by(confirmed(pairs_with_hubs(candidates, components, percent, width), sets, percent), components)
+    components = joined_by(confirmed(pairs_by_rare_shingles(candidates, sets, components, percent), sets, percent), components)
 
     named = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "first").alias("component"))
