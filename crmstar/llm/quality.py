@@ -21,9 +21,8 @@ SYMBOLS = "[#*$%&|<>]+"
 # Character classes, each a run pattern. The first holds most of a text; what none matches is the last class.
 RUNNING_TEXT = "[a-z\\x20]+"
 CLASSES = ["[A-Z]+", "[0-9]+", "[\\x09-\\x0D]+", "[\\x21-\\x7E]+"]
-# The common words compared are the most frequent ones of at most this length, as articles and conjunctions are.
+# So many of a language's most frequent words are compared one by one; they are mostly articles and conjunctions.
 COMMON_WORDS = 20
-COMMON_WORD_LENGTH = 4
 
 
 def unusual(text: Column) -> Column:
@@ -98,39 +97,38 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return let(p, distance)
 
 
-def common_word_counts(words: Column, common: Column) -> Column:
-    """How often each common word occurs, then the count of the other short words."""
-    return let(short_words(words), lambda w: let(
-        F.filter(w, lambda x: F.array_contains(common, x)),
+def common_word_counts(short: Column, common: Column) -> Column:
+    """How often each common word occurs among the short words, then the count of the others."""
+    return let(
+        F.filter(short, lambda x: F.array_contains(common, x)),
         lambda hits: F.concat(
             F.transform(common, lambda c: F.size(F.filter(hits, lambda x: x == c)).cast("double")),
-            F.array((F.size(w) - F.size(hits)).cast("double")))))
-
-
-def short_words(words: Column) -> Column:
-    return F.filter(words, lambda x: F.octet_length(x) <= COMMON_WORD_LENGTH)
+            F.array((F.size(short) - F.size(hits)).cast("double"))))
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """One row per language: class totals, its most common words and their counts.
+    """One row per language: class totals, its most common words, their counts and the length of the longest.
 
-    Both come from all documents. Only short words are counted, so the table of
-    distinct words stays small, and each task adds up its own before the shuffle.
+    All come from all documents. Common words may have any length. They are
+    compared with the other words that are no longer than the longest of them, so
+    what counts as short follows from the language and its script. Each task adds
+    up its own words before the shuffle and passes on only its most frequent ones.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("ref_lang"), "text")
     parts = docs.select("ref_lang", let(unusual(F.col("text")), lambda rest: class_counts(F.col("text"), rest)).alias("c"))
     totals = parts.groupBy("ref_lang").agg(F.array(*[F.sum(F.get("c", F.lit(i))) for i in range(len(CLASSES) + 2)]).alias("ref_classes"))
-    counted = docs.select("ref_lang", F.explode(short_words(words_of(F.col("text")))).alias("word")).groupBy("ref_lang", "word").count()
-    most = Window.partitionBy("ref_lang").orderBy(F.desc("count"), "word")
-    ranked = counted.withColumn("place", F.row_number().over(most)).withColumn(
-        "word", F.when(F.col("place") <= COMMON_WORDS, F.col("word"))).withColumn("place", F.least("place", F.lit(COMMON_WORDS + 1)))
-    common = ranked.groupBy("ref_lang", "place", "word").agg(F.sum("count").cast("double").alias("count")).groupBy("ref_lang").agg(
-        F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
-    return totals.join(common.select("ref_lang", "top"), "ref_lang", "left").select(
-        "ref_lang", "ref_classes",
-        F.filter("top.word", lambda w: w.isNotNull()).alias("ref_common"),
-        F.concat(F.transform(F.filter("top", lambda t: t["word"].isNotNull()), lambda t: t["count"]),
-                 F.array(F.aggregate(F.filter("top", lambda t: t["word"].isNull()), F.lit(0.0), lambda a, t: a + t["count"]))).alias("ref_words"))
+    counted = docs.select("ref_lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("ref_lang", "word").agg(
+        F.count("*").cast("double").alias("n"))
+    most = Window.partitionBy("ref_lang").orderBy(F.desc("n"), "word")
+    common = counted.withColumn("place", F.row_number().over(most)).where(F.col("place") <= COMMON_WORDS).groupBy("ref_lang").agg(
+        F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top"),
+        F.max(F.char_length("word")).alias("ref_length"), F.sum("n").alias("n_common"))
+    lengths = counted.groupBy("ref_lang", F.char_length("word").alias("length")).agg(F.sum("n").alias("n"))
+    short = lengths.join(common.select("ref_lang", "ref_length"), "ref_lang").where("length <= ref_length").groupBy("ref_lang").agg(
+        F.sum("n").alias("n_short"))
+    return totals.join(common.join(short, "ref_lang"), "ref_lang", "left").select(
+        "ref_lang", "ref_classes", "ref_length", F.col("top.word").alias("ref_common"),
+        F.concat("top.n", F.array(F.col("n_short") - F.col("n_common"))).alias("ref_words"))
 
 
 def judge_quality(
@@ -145,18 +143,20 @@ def judge_quality(
 
     A null or empty text has no words and is rejected. A null lang is a language
     of its own. The word distance is judged only from min_words_for_distance
-    words on, since a short text can't show the common words in proportion.
+    words on, since a short text can't show the common words in proportion, and
+    only if at least min_words of them are short enough to be compared.
     Repeated rows are judged alike. An input column named like a result gives way.
     """
     # Written first: Spark then knows the size of this table and ships it only if it is small.
     references = cut_lineage(language_references(docs))
     joined = docs.join(references, F.coalesce(docs["lang"].cast("string"), F.lit("")) == references["ref_lang"], "left")
     text, words = F.col("text"), words_of(F.col("text"))
-    facts = let(words, lambda w: F.struct(
+    facts = let(words, lambda w: let(F.filter(w, lambda x: F.char_length(x) <= F.col("ref_length")), lambda short: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
         F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
         repeated_window_words(w).alias("n_repeat_words"),
-        jensen_shannon(common_word_counts(w, F.coalesce("ref_common", F.array().cast("array<string>"))), F.col("ref_words")).alias("word_distance")))
+        F.size(short).alias("n_compared"),
+        jensen_shannon(common_word_counts(short, F.coalesce("ref_common", F.array().cast("array<string>"))), F.col("ref_words")).alias("word_distance"))))
     joined = with_results(joined, {
         "quality_facts": facts,
         "quality_signs": let(unusual(text), lambda rest: F.struct(
@@ -167,12 +167,13 @@ def judge_quality(
     fact = {name: F.col(f"quality_facts.{name}") for name in ("n_words", "word_chars", "n_repeat_words", "word_distance")}
     fact |= {name: F.col(f"quality_signs.{name}") for name in ("class_distance", "n_symbols")}
     failed = (fact["n_words"] < min_words) | (100 * fact["n_repeat_words"] > max_repeated_percent * fact["n_words"])
+    comparable = (fact["n_words"] >= min_words_for_distance) & (F.col("quality_facts.n_compared") >= min_words)
     strays = reduce(lambda a, b: a | b, [
         F.coalesce(fact["class_distance"] > max_class_distance, F.lit(False)),
-        F.coalesce((fact["n_words"] >= min_words_for_distance) & (fact["word_distance"] > max_word_distance), F.lit(False)),
+        F.coalesce(comparable & (fact["word_distance"] > max_word_distance), F.lit(False)),
     ])
     return with_results(joined, {**fact, "base_failed": failed, "kept": ~failed & ~strays}).drop(
-        "quality_facts", "quality_signs", "ref_lang", "ref_classes", "ref_common", "ref_words")
+        "quality_facts", "quality_signs", "ref_lang", "ref_classes", "ref_length", "ref_common", "ref_words")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
