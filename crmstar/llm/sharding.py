@@ -2,12 +2,15 @@
 
 Documents with equal texts are linked. In each round a document prefers the
 shard where most of its group lies, and moves if the quota between the two
-shards allows; quotas let as many rows in as out, and a small surplus. A group is known by its
+shards allows; quotas let as many rows in as out, and a small surplus. Rounds
+go on until no document wants to move. A group is known by its
 counts per shard only, so the largest one costs no more than sixteen rows.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +19,37 @@ from crmstar.operators.indexing import with_position
 from crmstar.operators.materialize import cut_lineage
 
 
-def propagate(nodes: DataFrame, number: int, surplus: int) -> DataFrame:
-    """One round: nodes (doc_id, tie, link, shard) with the shards after the moves that quotas allow."""
+def with_liked(nodes: DataFrame) -> DataFrame:
+    """nodes (link, shard) with the shard each one prefers; a document linked to no other stays.
+
+    Documents move nowhere but to the shard where most of their group lies, so
+    the preference holds for all rounds.
+    """
     counts = nodes.groupBy("link", "shard").count()
     # The tie-break differs by group, so groups with equal counts don't all prefer the same shard.
     liked = counts.groupBy("link").agg(F.max_by("shard", F.struct("count", F.xxhash64("link", "shard"))).alias("liked"), F.sum("count").alias("n"))
-    wishes = nodes.join(liked.where("n > 1").drop("n"), "link", "left").withColumn("liked", F.coalesce("liked", "shard"))
-    flows = cut_lineage(wishes.where("liked != shard").groupBy("shard", "liked").count())
+    return nodes.join(liked.where("n > 1").drop("n"), "link", "left").withColumn("liked", F.coalesce("liked", "shard"))
+
+
+def wishes(nodes: DataFrame) -> DataFrame:
+    """How many documents want to go from one shard to another, one row per pair of shards."""
+    return cut_lineage(nodes.where("liked != shard").groupBy("shard", "liked").count())
+
+
+def propagate(nodes: DataFrame, flows: DataFrame, number: int, surplus: int) -> DataFrame:
+    """One round: nodes (tie, shard, liked) with the shards after the moves that quotas on flows allow."""
     back = flows.select(F.col("shard").alias("liked"), F.col("liked").alias("shard"), F.col("count").alias("n_back"))
     quotas = flows.join(back, ["shard", "liked"], "left").select(
         "shard", "liked", ((F.coalesce("n_back", F.lit(0)) + surplus) / F.col("count")).alias("share"))
     chance = F.pmod(F.xxhash64("tie", F.lit(number)), F.lit(1_000_000)) / 1_000_000
-    moved = wishes.join(F.broadcast(quotas), ["shard", "liked"], "left")  # one row per pair of shards
+    moved = nodes.join(F.broadcast(quotas), ["shard", "liked"], "left")  # one row per pair of shards
     return moved.select(*[c for c in nodes.columns if c != "shard"], F.when(chance < F.col("share"), F.col("liked")).otherwise(F.col("shard")).alias("shard"))
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 3, surplus: float = 0.02) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16, surplus: float = 0.02) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) with row counts at most one apart and gapless slots.
 
-    After the rounds, shards that are a few rows too long or short pass rows to
-    the next; groups lie side by side in that order, so at most one is cut at each
+    After the rounds, shards that are too long or short pass rows to the next; groups lie side by side in that order, so at most one is cut at each
     border. A null text counts as empty. A null doc_id is kept; repeated rows are
     rows of their own. Other input columns are left out.
     """
@@ -43,13 +57,18 @@ def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 3, surplus: f
     nodes = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text, F.octet_length(text)).alias("link"), F.xxhash64("doc_id").alias("tie"))
-    nodes = cut_lineage(nodes.withColumn("shard", F.pmod("tie", F.lit(shards)).cast("int")))
-    count = nodes.count()
-    for number in range(rounds):  # surplus is the share of a shard that each other one may add to it in a round
-        nodes = cut_lineage(propagate(nodes, number, int(surplus * count / shards)))
+    nodes = cut_lineage(with_liked(cut_lineage(nodes.withColumn("shard", F.pmod("tie", F.lit(shards)).cast("int")))))
+    rows = nodes.count()
+    # The share of a shard that each other one may add to it in a round; at least one row, so the rounds come to an end.
+    extra = max(1, int(surplus * rows / shards))
+    for number in count():
+        flows = wishes(nodes)
+        if flows.isEmpty():
+            break
+        nodes = cut_lineage(propagate(nodes, flows, number, extra))
     placed = with_position(nodes.select("doc_id", "size", "text_crc32", "link", "shard"), ["shard", "link", "doc_id"], "place")
-    shard = F.expr(f"place * {shards} div {max(count, 1)}")
-    first = F.expr(f"({max(count, 1)} * shard + {shards - 1}) div {shards}")
+    shard = F.expr(f"place * {shards} div {max(rows, 1)}")
+    first = F.expr(f"({max(rows, 1)} * shard + {shards - 1}) div {shards}")
     return placed.select("doc_id", "size", "text_crc32", "place", shard.cast("int").alias("shard")).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("place") - first).alias("slot"))
 
