@@ -54,6 +54,8 @@ def min_max_signature(hashes: np.ndarray, functions: int) -> np.ndarray:
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One key per band; a band takes values of different hash functions."""
     rows = mixed(signature[: BANDS * BAND_VALUES]).reshape(BAND_VALUES, BANDS)
+    # In small sets a function's minimum and maximum depend on each other, so they go to bands far apart.
+    rows[BAND_VALUES // 2 :] = np.roll(rows[BAND_VALUES // 2 :], BANDS // 2, axis=1)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in rows:
         keys = mixed(keys ^ row) + row
