@@ -78,7 +78,7 @@ def test_existing_status_with_odd_sequence_is_ignored(spark, tmp_path):
     assert dims[("owner", "Agent A")].member_id == 1 and dims[("owner", "Agent Z")].member_id == 2
 
 
-def _delivery_files(spark, folder, out):
+def _delivery_files(spark, folder, out, parts=1):
     import pyarrow.parquet as pq
 
     table = pq.read_table(os.path.join(folder, "deal_extract.parquet"))
@@ -86,15 +86,17 @@ def _delivery_files(spark, folder, out):
     os.makedirs(out)
     for i, (t, b) in enumerate(keys):
         rows = [r for r in table.to_pylist() if r["batch_id"] == b and r["load_dts"] == t]
-        path = os.path.join(out, f"part-{i:04d}.parquet")
-        pq.write_table(table.from_pylist(rows, schema=table.schema), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        for k in range(parts):
+            path = os.path.join(out, f"part-{i:04d}-{k}.parquet")
+            pq.write_table(table.from_pylist(rows[k::parts], schema=table.schema), path)
+            os.utime(path, (1_700_000_000 + i * parts + k, 1_700_000_000 + i * parts + k))
     return out
 
 
-def test_weekly_stream_equals_batch_and_survives_restart(spark, data_root, scratch_dir):
+@pytest.mark.parametrize("parts", [1, 2])
+def test_weekly_stream_equals_batch_and_survives_restart(spark, data_root, scratch_dir, parts):
     folder = os.path.join(data_root, "sf0.001")
-    source = _delivery_files(spark, folder, os.path.join(scratch_dir, "landing"))
+    source = _delivery_files(spark, folder, os.path.join(scratch_dir, "landing"), parts)
     state = os.path.join(scratch_dir, "state")
     first = sorted(tuple(r) for r in S.weekly_lead_intake(spark, source, state).collect())
     again = sorted(tuple(r) for r in S.weekly_lead_intake(spark, source, state).collect())
@@ -109,13 +111,14 @@ def test_weekly_stream_equals_batch_and_survives_restart(spark, data_root, scrat
     assert first == want
 
 
-def test_stream_load_counts_equal_batch_load(spark, data_root, scratch_dir):
+@pytest.mark.parametrize("parts", [1, 2])
+def test_stream_load_counts_equal_batch_load(spark, data_root, scratch_dir, parts):
     from crmstar.plans.load import Warehouse, load_warehouse_batches
     from crmstar.streaming.load_stream import load_extract_stream
 
     folder = os.path.join(data_root, "sf0.001")
     inputs = DealInputs(spark, folder)
-    source = _delivery_files(spark, folder, os.path.join(scratch_dir, "landing"))
+    source = _delivery_files(spark, folder, os.path.join(scratch_dir, "landing"), parts)
     streamed = {r.batch_id: r for r in load_extract_stream(spark, source, inputs.members, os.path.join(scratch_dir, "s")).collect()}
     batch = {r.batch_id: r for r in load_warehouse_batches(inputs, Warehouse(spark, os.path.join(scratch_dir, "w"))).collect()}
     assert set(streamed) == set(batch)
