@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,12 +256,12 @@ def dimension_sequence_conflicts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def assign_deal_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = DealInputs(spark, tables_dir)
-    return K.assign_deal_keys(inputs.rows, inputs.extract).select("batch_id", "source_id", "deal_id", "is_generated")
+    return K.assign_deal_keys(inputs.rows).select("batch_id", "source_id", "deal_id", "is_generated")
 
 
 def _loaded(spark: SparkSession, tables_dir: str):
     inputs = DealInputs(spark, tables_dir)
-    keyed = K.assign_deal_keys(inputs.rows, inputs.extract)
+    keyed = K.assign_deal_keys(inputs.rows)
     return inputs, cut_lineage(FX.loaded_deals(keyed, inputs.dimensions))
 
 
@@ -299,7 +300,7 @@ def orphan_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_back_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = DealInputs(spark, tables_dir)
-    keyed = K.assign_deal_keys(inputs.rows, inputs.extract)
+    keyed = K.assign_deal_keys(inputs.rows)
     return Q.match_back_counts(FX.loadable(keyed), inputs.rows)
 
 
@@ -349,6 +350,34 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.resume_interrupted_load(inputs, warehouse, inputs.batch_log)
 
 
+def warehouse_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a new warehouse, then count the rows of each declared table and those that break its rules."""
+    warehouse = L.Warehouse(spark, _warehouse_root(spark, tables_dir, "inventory", fresh=True))
+    L.load_warehouse_batches(DealInputs(spark, tables_dir), warehouse)
+    return warehouse.inventory()
+
+
+def overlapping_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Let two runs load every batch into one new warehouse at the same time; say what each batch holds and who loaded it."""
+    warehouse = L.Warehouse(spark, _warehouse_root(spark, tables_dir, "shared", fresh=True))
+
+    def load(run: str) -> None:
+        L.load_warehouse_batches(DealInputs(spark, tables_dir), warehouse, run_id=run)
+
+    with ThreadPoolExecutor(2) as pool:
+        for done in [pool.submit(load, run) for run in ("first", "second")]:
+            done.result()
+    return L.batch_commits(warehouse)
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a new warehouse, then take its latest batch out again."""
+    inputs = DealInputs(spark, tables_dir)
+    warehouse = L.Warehouse(spark, _warehouse_root(spark, tables_dir, "withdrawn", fresh=True))
+    L.load_warehouse_batches(inputs, warehouse)
+    return warehouse.withdraw(inputs.extract.agg(F.max("batch_id").alias("batch_id")))
+
+
 def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = L.Warehouse(spark, _warehouse_root(spark, tables_dir, "warehouse"))
     L.load_warehouse_batches(DealInputs(spark, tables_dir), warehouse)

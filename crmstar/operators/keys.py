@@ -2,10 +2,12 @@
 
 A deal row keeps its source CRM id as deal_id when no other deal row carries
 the same id. Rows without a source id, and rows sharing one (deals sent again,
-repeated lines), get generated ids above every source id in the extract. The
-generated ids are positions in the order of the rows' full contents, so a rerun
-on the same input gives the same ids in any partitioning; rows identical in
-every column are interchangeable and take the ids of their group in any order.
+repeated lines), get generated keys. These lie above 2^62: the batch fills the
+next 32 bits, the place among the batch's generated keys the last 30. So a row's
+key depends on its own batch and on which source ids are shared, not on which
+batches are loaded together, earlier or later. Places follow the rows' full
+contents, so a rerun gives the same keys in any partitioning; rows identical in
+every column are interchangeable and take their group's keys in any order.
 """
 
 from __future__ import annotations
@@ -14,72 +16,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmstar.operators.indexing import with_position
+from crmstar.operators.materialize import SizedTable
 from crmstar.sources.tables import BUSINESS_COLUMNS
 
-
-def shared_source_ids(rows: DataFrame) -> DataFrame:
-    """Source ids carried by more than one deal row (one row each)."""
-    return (
-        rows.where(F.col("source_id").isNotNull())
-        .groupBy("source_id")
-        .agg(F.count(F.lit(1)).alias("_carriers"))
-        .where(F.col("_carriers") > 1)
-        .select("source_id", F.lit(True).alias("_shared"))
-    )
+FIRST_GENERATED = 1 << 62  # source ids from here on are treated as shared
+PLACE_BITS = 30  # generated keys that one batch can have, as a power of two
+BATCH_LIMIT = 1 << 62 - PLACE_BITS
 
 
-def first_generated_id(extract: DataFrame) -> int:
-    """One above the largest source id of the whole extract (at least 1)."""
-    top = extract.agg(F.max("source_id")).first()[0]
-    return max(int(top or 0), 0) + 1
+def shared_source_ids(rows: DataFrame) -> DataFrame:
+    """Source ids that can't serve as keys, one row each: carried by several deal rows, or too large."""
+    carriers = rows.where(F.col("source_id").isNotNull()).groupBy("source_id").agg(F.count(F.lit(1)).alias("carriers"))
+    return carriers.where((F.col("carriers") > 1) | (F.col("source_id") >= FIRST_GENERATED)).select("source_id")
 
 
-def assign_deal_keys(
-    rows: DataFrame, extract: DataFrame, taken: DataFrame | None = None, base: int | None = None
-) -> DataFrame:
+def assign_deal_keys(rows: DataFrame, among: DataFrame | None = None, taken: DataFrame | None = None) -> DataFrame:
     """rows with deal_id (never null, unique) and is_generated added.
 
-    `taken` (a deal_id column) lists keys already in use, for loads that add
-    to an existing warehouse: a row whose source id is taken gets a generated
-    key, and generated keys start at `base` when it is given (above every key
-    in use). Rows with a null source id never enter a join, so they cannot
-    pile up in one shuffle partition.
+    `among` holds all deal rows among which a source id must be unique, if rows
+    are only some of them. `taken` (a deal_id column) lists keys in use: a row whose
+    source id is one of them gets a generated key, and a batch that has generated
+    keys already continues after its last one. Batch ids run from 0 to 2^32 - 1 and a
+    batch has at most 2^30 generated keys; otherwise the job fails.
+
+    Only the list of shared ids is aggregated over the rows, from that one column. It is
+    broadcast if its counted size allows, so the other columns stay where they are.
     """
-    shared = shared_source_ids(rows)
+    shared = shared_source_ids(rows if among is None else among)
     if taken is not None:
-        shared = shared.unionByName(taken.select(F.col("deal_id").alias("source_id"), F.lit(True).alias("_shared"))).distinct()
-    with_id = rows.where(F.col("source_id").isNotNull()).join(shared, "source_id", "left")
-    kept = with_id.where(F.col("_shared").isNull()).drop("_shared")
-    own = kept.withColumn("deal_id", F.col("source_id")).withColumn("is_generated", F.lit(False))
-    to_generate = (
-        with_id.where(F.col("_shared")).drop("_shared").unionByName(rows.where(F.col("source_id").isNull()))
+        ids = rows.select("source_id").distinct()
+        shared = shared.unionByName(ids.join(taken.select(F.col("deal_id").alias("source_id")), "source_id", "left_semi")).distinct()
+    listed = SizedTable.of(shared.withColumn("is_shared", F.lit(True)))
+    known = rows.where(F.col("source_id").isNotNull()).join(listed.for_join(), "source_id", "left")
+    own = known.where("is_shared IS NULL").drop("is_shared")
+    others = known.where("is_shared").drop("is_shared").unionByName(rows.where(F.col("source_id").isNull()))
+
+    placed = with_position(others, ["batch_id", *BUSINESS_COLUMNS], "place_overall")
+    starts = placed.groupBy("batch_id").agg(F.min("place_overall").alias("batch_start"))
+    if taken is None:
+        starts = starts.withColumn("used", F.lit(0).cast("bigint"))
+    else:
+        used = taken.where(F.col("deal_id") >= FIRST_GENERATED).groupBy(
+            F.shiftright(F.col("deal_id") - F.lit(FIRST_GENERATED), PLACE_BITS).alias("batch_id")
+        ).agg((F.max(F.col("deal_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))) + 1).alias("used"))
+        starts = starts.join(used, "batch_id", "left").fillna(0, ["used"])
+    place = F.col("place_overall") - F.col("batch_start") + F.col("used")
+    fits = F.col("batch_id").between(0, BATCH_LIMIT - 1) & (place < F.lit(1 << PLACE_BITS))
+    key = F.lit(FIRST_GENERATED) + F.shiftleft(F.col("batch_id"), PLACE_BITS) + place
+    generated = placed.join(SizedTable.of(starts).for_join(), "batch_id").withColumn(
+        "deal_id", F.when(fits, key).otherwise(F.raise_error(F.lit("batch id or batch size beyond the range of deal keys")).cast("bigint"))
     )
-    base = first_generated_id(extract) if base is None else max(base, first_generated_id(extract))
-    order = ["batch_id", *BUSINESS_COLUMNS]
-    placed = with_position(to_generate, order, "_position")
-    generated = placed.withColumn("deal_id", F.col("_position") + F.lit(base)).withColumn(
-        "is_generated", F.lit(True)
-    ).drop("_position")
-    return own.unionByName(generated)
+    return own.select("*", F.col("source_id").alias("deal_id"), F.lit(False).alias("is_generated")).unionByName(
+        generated.drop("place_overall", "batch_start", "used").withColumn("is_generated", F.lit(True)))
 
 
 # The keys in DuckDB SQL over the input tables, used to test the job. Generated
-# keys are positions in ascending order of the row contents, nulls first, as
-# Spark sorts them.
-_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in ("batch_id", *BUSINESS_COLUMNS))
+# keys follow the ascending order of the row contents, nulls first, as Spark sorts them.
+_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in BUSINESS_COLUMNS)
 KEYED_DEALS_SQL = f"""WITH firsts AS (
   SELECT batch_id, min(load_dts) AS load_dts FROM deal_extract GROUP BY batch_id
 ), deal_rows AS (
   SELECT e.* FROM deal_extract e JOIN firsts f ON e.batch_id = f.batch_id AND e.load_dts = f.load_dts
 ), shared AS (
   SELECT source_id FROM deal_rows WHERE source_id IS NOT NULL GROUP BY source_id HAVING count(*) > 1
-), base AS (
-  SELECT greatest(coalesce(max(source_id), 0), 0) + 1 AS b FROM deal_extract
 ), keyed AS (
   SELECT r.*, r.source_id AS deal_id, false AS is_generated FROM deal_rows r
   WHERE r.source_id IS NOT NULL AND r.source_id NOT IN (SELECT source_id FROM shared)
   UNION ALL
-  SELECT r.*, (SELECT b FROM base) + row_number() OVER (ORDER BY {_ORDER_SQL}) - 1 AS deal_id, true AS is_generated
+  SELECT r.*, {FIRST_GENERATED} + batch_id * {1 << PLACE_BITS} + row_number() OVER (PARTITION BY batch_id ORDER BY {_ORDER_SQL}) - 1 AS deal_id,
+    true AS is_generated
   FROM deal_rows r WHERE r.source_id IS NULL OR r.source_id IN (SELECT source_id FROM shared)
 )
 """

@@ -14,7 +14,7 @@ from crmstar.sources.tables import BUSINESS_COLUMNS
 def _keys(spark, tables, partitions):
     inputs = DealInputs(spark, tables)
     rows = inputs.rows.repartition(partitions)
-    return assign_deal_keys(rows, inputs.extract)
+    return assign_deal_keys(rows)
 
 
 def test_keys_unique_and_generated_above_source_ids(spark, data_root):

@@ -1,14 +1,19 @@
 """The warehouse load: laws between its counts, checks before commit, and replay."""
 
 import os
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from crmstar.operators.facts import load_time
+from crmstar.operators.dimensions import DIMENSIONS
+from crmstar.operators.facts import FACT_DEAL_COLUMNS, load_time
+from crmstar.operators.materialize import SizedTable
 from crmstar.plans.inputs import DealInputs
-from crmstar.plans.load import Warehouse, commit, load_warehouse_batches, prepare, resume_interrupted_load
+from crmstar.plans.load import batch_commits, commit, load_warehouse_batches, prepare, resume_interrupted_load
 from crmstar.plans.refresh import read_published, refresh_reports, warehouse_view
 from crmstar.plans.view import deal_view
+from crmstar.plans.warehouse import TABLES, Warehouse, broken_rows
 
 
 def test_load_laws_and_replay(spark, data_root, scratch_dir):
@@ -85,6 +90,64 @@ def test_resume_completes_the_warehouse_of_the_committed_batches(spark, data_roo
     assert skipped == {r.batch_id for r in committed.collect()} & set(out)
     whole = Warehouse(spark, os.path.join(scratch_dir, "whole"))
     load_warehouse_batches(inputs, whole)
-    assert sorted(wh.dimensions().select("dimension", "member_id", "label").collect()) == sorted(
-        whole.dimensions().select("dimension", "member_id", "label").collect())
-    assert wh.fact("fact_deal").count() == whole.fact("fact_deal").count()
+    assert contents(wh) == contents(whole)
+
+
+def contents(wh):
+    """Every row of every declared table, load times aside."""
+    stored = {name: wh.table(name).drop("created_at") for name in TABLES if not name.startswith("dim_")}
+    stored["dimensions"] = wh.dimensions()
+    return {name: Counter(tuple(r) for r in rows.collect()) for name, rows in stored.items()}
+
+
+def test_overlapping_loads_leave_one_commit_per_batch(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    one, shared = (Warehouse(spark, os.path.join(scratch_dir, name)) for name in ("one", "shared"))
+    load_warehouse_batches(DealInputs(spark, tables), one)
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(load_warehouse_batches, DealInputs(spark, tables), shared, None, run) for run in ("a", "b")]
+        assert all(run.result().count() == 3 for run in runs)
+    assert {(r.commits, r.loaded_by in ("a", "b")) for r in batch_commits(shared).collect()} == {(1, True)}
+    assert contents(shared) == contents(one)
+
+
+def test_a_run_commits_what_another_has_left(spark, data_root, scratch_dir):
+    inputs = DealInputs(spark, os.path.join(data_root, "sf0.001"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    late = prepare(inputs, None, wh, load_time())
+    first = inputs.extract.agg(F.min("batch_id").alias("batch_id"))
+    load_warehouse_batches(inputs, wh, only=first, run_id="early")
+    commit(wh, late, "late")
+    assert sorted(r.loaded_by for r in batch_commits(wh).collect()) == ["early", "late", "late"]
+    assert wh.inventory().where("broken_rows > 0").count() == 0
+
+
+def test_withdrawn_batch_goes_and_comes_back(spark, data_root, scratch_dir):
+    inputs = DealInputs(spark, os.path.join(data_root, "sf0.001"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    load_warehouse_batches(inputs, wh)
+    before = contents(wh)
+    middle = inputs.extract.select("batch_id").distinct().orderBy("batch_id").offset(1).limit(1)
+    (number,) = [r.batch_id for r in middle.collect()]
+    for expected in (True, False):
+        for r in wh.withdraw(middle).collect():
+            assert r.rows_before == r.rows_withdrawn + r.rows_after and (r.rows_withdrawn > 0) == expected
+    kept = contents(wh)
+    at = FACT_DEAL_COLUMNS.index("batch_id")
+    assert kept["fact_deal"] == Counter({r: n for r, n in before["fact_deal"].items() if r[at] != number})
+    assert kept["dimensions"] == before["dimensions"]
+    load_warehouse_batches(inputs, wh)
+    assert contents(wh) == before
+
+
+def test_damaged_rows_are_counted_once(spark):
+    row = "SELECT {0} AS deal_id, 1L AS source_id, 1L AS batch_id, {1} AS org_size_id, 1 AS owner_id, 1 AS product_id, 1 AS stage_id, " \
+          "{2} AS status_id, CAST(NULL AS int) AS industry_id, CAST(NULL AS int) AS country_id, current_timestamp() AS created_at"
+    damaged = [(1, 1, 1), (2, "NULL", 1), (3, "NULL", 99), (4, 1, 99), (5, 1, 1), (5, 1, 1), (5, 99, 1), (6, 1, "NULL")]
+    rows = spark.sql(" UNION ALL ".join(row.format(*r) for r in damaged))
+    ids = SizedTable(spark.sql("SELECT 1 AS member_id"), 1)
+    (found,) = broken_rows(rows, "fact_deal", {f"dim_{d.name}": ids for d in DIMENSIONS}).collect()
+    assert (found.row_count, found.broken_rows) == (8, 6)
+    members = spark.sql("SELECT * FROM VALUES (1, 'Ann', 1L), (2, 'ann ', 1L), (3, 'Bob', 1L), (3, 'Cid', 1L), (4, 'Dan', 1L), (5, NULL, 1L) "
+                        "AS t(owner_id, owner_name, first_batch_id)")
+    assert tuple(broken_rows(members, "dim_owner", {}).first()) == (6, 5)

@@ -10,7 +10,7 @@ from crmstar.operators import quality as Q
 from crmstar.operators.facts import load_time
 from crmstar.operators.materialize import warehouse_base
 from crmstar.plans.inputs import DealInputs
-from crmstar.plans.load import Warehouse, prepare, run_checks
+from crmstar.plans.load import Warehouse, fact_tables, prepare, run_checks
 
 from fixtures import edge_rows, write_tables
 
@@ -52,5 +52,5 @@ def test_a_committed_key_blocks_the_load(spark, scratch_dir):
     tables = write_tables(os.path.join(scratch_dir, "in"), edge_rows())
     pending = prepare(DealInputs(spark, tables), None, Warehouse(spark, os.path.join(scratch_dir, "wh")), load_time())
     known = pending.loaded.select("deal_id").limit(2)
-    failed = [r for r in run_checks(pending, known).collect() if not r.passed]
+    failed = [r for r in run_checks(fact_tables(pending.loaded), pending.dimensions.df, known).collect() if not r.passed]
     assert [(r.check, r.failures) for r in failed] == [("new_key", 2)]
