@@ -24,6 +24,7 @@ from crmstar.operators import quality as Q
 from crmstar.operators.materialize import cut_lineage, warehouse_base
 from crmstar.plans import dashboard as B
 from crmstar.plans import estimates as E
+from crmstar.plans import landed as LD
 from crmstar.plans import load as L
 from crmstar.plans import refresh as RF
 from crmstar.plans import warehouse as W
@@ -325,6 +326,17 @@ def land_csv_files(spark: SparkSession, files: str) -> DataFrame:
     return LF.land(LF.read_landed_files(spark, files), root)
 
 
+def load_landed_files(spark: SparkSession, files: str, tables_dir: str) -> DataFrame:
+    """Load a folder of CSV deal files into a new warehouse that starts with the known members; one receipt per file."""
+    warehouse = L.Warehouse(spark, _warehouse_root(spark, files, "landed", fresh=True))
+    return LD.load_landed_files(warehouse, files, DealInputs(spark, tables_dir).members)
+
+
+def repair_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the rejected lines of the feed whose dates or numbers are only written differently."""
+    return LF.repair(DealInputs(spark, tables_dir).feed_text, _warehouse_root(spark, tables_dir, "repaired", fresh=True))
+
+
 def quarantine_bad_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = LF.quarantined_fields(LF.conformed_lines(DealInputs(spark, tables_dir).feed_text))
     return W.write_table(rejected, _warehouse_root(spark, tables_dir, "landing", fresh=True), "quarantine")
