@@ -24,9 +24,11 @@ from crmstar.operators import quality as Q
 from crmstar.operators.materialize import cut_lineage, warehouse_base
 from crmstar.plans import dashboard as B
 from crmstar.plans import estimates as E
+from crmstar.plans import history as H
 from crmstar.plans import landed as LD
 from crmstar.plans import load as L
 from crmstar.plans import refresh as RF
+from crmstar.plans import trends as TR
 from crmstar.plans import warehouse as W
 from crmstar.sources import landing as LF
 from crmstar.plans import reports as A
@@ -168,6 +170,30 @@ def overdue_open_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.overdue_open_deals(_view(spark, tables_dir))
 
 
+def open_pipeline_by_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.open_pipeline_by_month_end(_view(spark, tables_dir, date_from=None, date_to=None))
+
+
+def conversion_by_lead_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.conversion_by_lead_cohort(_view(spark, tables_dir))
+
+
+def win_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.win_drivers(_view(spark, tables_dir))
+
+
+def forecast_gap_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.forecast_gap_causes(_view(spark, tables_dir))
+
+
+def loss_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.loss_hotspots(_view(spark, tables_dir))
+
+
+def closing_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.closing_time_curve(_view(spark, tables_dir))
+
+
 # Estimates.
 
 
@@ -235,6 +261,28 @@ def reconcile_expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.reconcile_expected_value(reported, forecast)
 
 
+# Changes between batches.
+
+
+def dimension_sequence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.dimension_sequence_history(DealInputs(spark, tables_dir))
+
+
+def build_deal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.build_deal_history(DealInputs(spark, tables_dir), _warehouse_root(spark, tables_dir, "history", fresh=True))
+
+
+def compare_report_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the six reports twice, without and with the batches not yet committed, and list what changed."""
+    inputs = DealInputs(spark, tables_dir)
+    view = cut_lineage(_deal_view(inputs))
+    committed = inputs.batch_log.where("outcome = 'committed'").select("batch_id").distinct()
+    root = _warehouse_root(spark, tables_dir, "releases", fresh=True)
+    RF.publish(spark, root, RF.report_tables(view.join(committed, "batch_id", "left_semi")), "earlier")
+    RF.publish(spark, root, RF.report_tables(view), "later")
+    return RF.compare_releases(RF.read_release(spark, root, "earlier"), RF.read_release(spark, root, "later"))
+
+
 # Dimensions, keys and facts. Each run writes its tables to a folder of its own and returns them as stored.
 
 

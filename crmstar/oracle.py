@@ -5,7 +5,7 @@ independent statements of the same rules and serve as test oracles.
 """
 
 from crmstar.operators import dimensions, facts, keys, quality
-from crmstar.plans import dashboard, estimates, reports, view
+from crmstar.plans import dashboard, estimates, reports, trends, view
 from crmstar.sources import landing
 
 ORACLE_SQL: dict[str, str] = {
@@ -38,6 +38,12 @@ ORACLE_SQL: dict[str, str] = {
     "kpi_by_year": dashboard.KPI_BY_YEAR_SQL,
     "agent_rank_by_close_month": dashboard.AGENT_RANK_BY_CLOSE_MONTH_SQL,
     "overdue_open_deals": dashboard.OVERDUE_OPEN_DEALS_SQL,
+    "open_pipeline_by_month_end": trends.OPEN_PIPELINE_BY_MONTH_END_SQL,
+    "conversion_by_lead_cohort": trends.CONVERSION_BY_LEAD_COHORT_SQL,
+    "win_drivers": trends.WIN_DRIVERS_SQL,
+    "forecast_gap_causes": trends.FORECAST_GAP_CAUSES_SQL,
+    "loss_hotspots": trends.LOSS_HOTSPOTS_SQL,
+    "closing_time_curve": trends.CLOSING_TIME_CURVE_SQL,
     "dropped_deals": quality.DROPPED_DEALS_SQL,
     "dropped_deal_summary": quality.DROPPED_DEAL_SUMMARY_SQL,
     "audit_deals": quality.AUDIT_DEALS_SQL,

@@ -114,6 +114,46 @@ def report_tables(view: DataFrame) -> dict[str, DataFrame]:
     return {name: fn(view) for name, fn in VALIDATION_REPORTS.items()}
 
 
+# The grouping columns of each report; all its other columns are figures.
+REPORT_GROUPS = {
+    "kpi_summary": (),
+    "closed_by_product": ("product",),
+    "actual_vs_expected_by_month": ("month_start",),
+    "probability_buckets": ("probability_bucket",),
+    "closed_by_agent_product": ("sales_agent", "product"),
+    "agent_scorecard": ("sales_agent",),
+}
+FIGURE = "decimal(38,6)"
+
+
+def report_figures(reports: dict[str, DataFrame]) -> DataFrame:
+    """Reports of different shape as one long table: report, group_1, group_2, measure, value."""
+    out = None
+    for name, df in reports.items():
+        groups = [F.col(c).cast("string") for c in REPORT_GROUPS[name]] + [F.lit(None).cast("string")] * 2
+        figures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast(FIGURE).alias("value")) for c in df.columns if c not in REPORT_GROUPS[name]]
+        part = df.select(F.lit(name).alias("report"), groups[0].alias("group_1"), groups[1].alias("group_2"), F.inline(F.array(*figures)))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def compare_releases(earlier: dict[str, DataFrame], later: dict[str, DataFrame]) -> DataFrame:
+    """Every figure that differs between two releases of the reports, with both values and their difference.
+
+    A group that one release lacks has null values there. Null equals null only.
+    """
+    sides = report_figures(earlier).withColumn("is_later", F.lit(False)).unionByName(report_figures(later).withColumn("is_later", F.lit(True)))
+    both = sides.groupBy("report", "group_1", "group_2", "measure").agg(
+        F.max(F.when(~F.col("is_later"), F.col("value"))).alias("earlier_value"), F.max(F.when(F.col("is_later"), F.col("value"))).alias("later_value"))
+    changed = both.where(~F.col("earlier_value").eqNullSafe(F.col("later_value")))
+    return changed.withColumn("difference", (F.col("later_value") - F.col("earlier_value")).cast(FIGURE))
+
+
+def read_release(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
+    """The six reports as published in one version."""
+    return {name: spark.read.parquet(os.path.join(root, name, f"version={version}")) for name in REPORT_GROUPS}
+
+
 def refresh_reports(warehouse: Warehouse, reports_root: str) -> DataFrame:
     """Form the 2024 view from the loaded warehouse and publish the six reports: (report, rows)."""
     view = cut_lineage(warehouse_view(warehouse))
