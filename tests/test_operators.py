@@ -19,7 +19,7 @@ from fixtures import edge_rows, write_tables
 
 def test_match_back_counts_equal_brute_force(spark, data_root):
     inputs = DealInputs(spark, os.path.join(data_root, "odd"))
-    keyed = assign_deal_keys(inputs.rows, inputs.extract)
+    keyed = assign_deal_keys(inputs.rows)
     got = {r.deal_id: r.matches for r in Q.match_back_counts(loadable(keyed), inputs.rows).collect()}
     facts = loadable(keyed).collect()
     staged = [r for r in inputs.rows.collect() if r.status_name is not None and r.lead_acquisition_date is not None]
@@ -53,7 +53,7 @@ def test_twins_and_replays(spark, tmp_path):
     assert [(t.copies, t.batches) for t in twins] == [(2, [1])]
     replayed = Q.replayed_batches(inputs.extract).collect()
     assert [(r.batch_id, r.deliveries, r.identical) for r in replayed] == [(2, 2, True)]
-    keyed = assign_deal_keys(inputs.rows, inputs.extract).collect()
+    keyed = assign_deal_keys(inputs.rows).collect()
     assert len(keyed) == 4 and len({k.deal_id for k in keyed}) == 4
     assert sum(k.is_generated for k in keyed) == 2
 
