@@ -37,6 +37,14 @@ def with_results(df: DataFrame, results: dict[str, Column]) -> DataFrame:
     return df.select(*kept, *[column.alias(name) for name, column in results.items()])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, lengthened until df has no such column, for a helper column beside those of the input."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The documents table of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables}/documents.parquet")

@@ -68,6 +68,30 @@ def family(identifier: str) -> str:
     return max((x for x in FREEDOM if identifier == x or identifier.startswith(x + "-")), key=len, default=identifier)
 
 
+def expression_tokens(text: str) -> list[str]:
+    """The tokens of the licence expression that a text begins with.
+
+    It ends before the first token that can't continue it: a second identifier in a
+    row, or a bracket that closes nothing. So prose after an identifier stays out.
+    """
+    tokens: list[str] = []
+    depth, operand = 0, True
+    for token in re.findall(r"[()]|[^\s()]+", text):
+        token = token.rstrip(".") or "."
+        if token == "(" and operand:
+            depth += 1
+        elif token == ")" and depth and not operand:
+            depth -= 1
+        elif token in PRECEDENCE and not operand:
+            operand = True
+        elif token not in ("(", ")", *PRECEDENCE) and operand:
+            operand = False
+        else:
+            break
+        tokens.append(token)
+    return tokens
+
+
 def evaluate(expression: str) -> tuple[float, set[str]]:
     """Freedom and labels of a licence expression.
 
@@ -85,7 +109,7 @@ def evaluate(expression: str) -> tuple[float, set[str]]:
 
     exception = False
     try:
-        for token in re.findall(r"[()]|[^\s()]+", expression):
+        for token in expression_tokens(expression):
             if token == "(":
                 operators.append(token)
             elif token == ")":

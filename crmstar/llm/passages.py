@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmstar.llm.columns import let, read_documents, with_results, words_of
+from crmstar.llm.columns import free_name, let, read_documents, with_results, words_of
 from crmstar.llm.hashing import run_hashes, word_hashes
 from crmstar.operators.materialize import cut_lineage
 
@@ -115,16 +115,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     has no words. Rows with a null doc_id stay whole and repeat nothing; doc_id
     is taken to name one document. An input column named like a result gives way.
     """
-    repeats = repeated_windows(docs, window)
-    joined = docs.join(repeats.withColumnRenamed("doc_id", "repeated_id"), F.col("repeated_id") == docs["doc_id"], "left")
-    words = words_of(F.col("text"))
-    kept = F.when(F.col("is_copy"), F.array().cast("array<string>")).when(
-        F.col("repeat_starts").isNotNull(), without_runs(words, F.col("repeat_starts"), window)).otherwise(words)
+    named, found, left = (free_name(docs, name) for name in ("repeated_id", "repeats", "kept_words"))
+    repeats = repeated_windows(docs, window).select(F.col("doc_id").alias(named), F.struct("is_copy", "repeat_starts").alias(found))
+    joined = docs.join(repeats, F.col(named) == docs["doc_id"], "left")
+    words, starts = words_of(F.col("text")), F.col(f"{found}.repeat_starts")
+    kept = F.when(F.col(f"{found}.is_copy"), F.array().cast("array<string>")).when(
+        starts.isNotNull(), without_runs(words, starts, window)).otherwise(words)
     counted = let(words, lambda w: F.size(w)).cast("bigint")
-    joined = with_results(joined, {"n_words": counted, "kept_words": kept})
+    joined = with_results(joined, {"n_words": counted, left: kept})
     return with_results(joined, {
-        "n_removed": F.col("n_words") - F.size("kept_words"), "kept_text": F.array_join("kept_words", " "),
-    }).drop("kept_words", "repeated_id", "is_copy", "repeat_starts")
+        "n_removed": F.col("n_words") - F.size(left), "kept_text": F.array_join(left, " "),
+    }).drop(named, found, left)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmstar.llm.columns import let, read_documents, with_results, words_of
+from crmstar.llm.columns import free_name, let, read_documents, with_results, words_of
 from crmstar.operators.materialize import cut_lineage
 
 SYMBOLS = "[#*$%&|<>]+"
@@ -141,39 +141,40 @@ def judge_quality(
 ) -> DataFrame:
     """docs (with text and lang) and, per row, the counts, the distances and the verdict `kept`.
 
-    A null or empty text has no words and is rejected. A null lang is a language
+    A null or empty text has no words and is rejected; a null doc_id is kept as it is. A null lang is a language
     of its own. The word distance is judged only from min_words_for_distance
     words on, since a short text can't show the common words in proportion, and
     only if at least min_words of them are short enough to be compared.
     Repeated rows are judged alike. An input column named like a result gives way.
     """
     # Written first: Spark then knows the size of this table and ships it only if it is small.
-    references = cut_lineage(language_references(docs))
-    joined = docs.join(references, F.coalesce(docs["lang"].cast("string"), F.lit("")) == references["ref_lang"], "left")
+    norm, facts_name, signs_name = (free_name(docs, name) for name in ("language_norm", "quality_facts", "quality_signs"))
+    references = cut_lineage(language_references(docs)).select(F.struct("*").alias(norm))
+    joined = docs.join(references, F.coalesce(docs["lang"].cast("string"), F.lit("")) == F.col(f"{norm}.ref_lang"), "left")
     text, words = F.col("text"), words_of(F.col("text"))
-    facts = let(words, lambda w: let(F.filter(w, lambda x: F.char_length(x) <= F.col("ref_length")), lambda short: F.struct(
+    facts = let(words, lambda w: let(F.filter(w, lambda x: F.char_length(x) <= F.col(f"{norm}.ref_length")), lambda short: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
         F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
         repeated_window_words(w).alias("n_repeat_words"),
         F.size(short).alias("n_compared"),
-        jensen_shannon(common_word_counts(short, F.coalesce("ref_common", F.array().cast("array<string>"))), F.col("ref_words")).alias("word_distance"))))
+        jensen_shannon(common_word_counts(short, F.coalesce(f"{norm}.ref_common", F.array().cast("array<string>"))), F.col(f"{norm}.ref_words")).alias("word_distance"))))
     joined = with_results(joined, {
-        "quality_facts": facts,
-        "quality_signs": let(unusual(text), lambda rest: F.struct(
-            jensen_shannon(class_counts(text, rest), F.col("ref_classes")).alias("class_distance"),
+        facts_name: facts,
+        signs_name: let(unusual(text), lambda rest: F.struct(
+            jensen_shannon(class_counts(text, rest), F.col(f"{norm}.ref_classes")).alias("class_distance"),
             (F.length(rest) - F.length(F.regexp_replace(rest, SYMBOLS, ""))).cast("bigint").alias("n_symbols"))),
         "n_dup_lines": repeated_lines(text),
     })
-    fact = {name: F.col(f"quality_facts.{name}") for name in ("n_words", "word_chars", "n_repeat_words", "word_distance")}
-    fact |= {name: F.col(f"quality_signs.{name}") for name in ("class_distance", "n_symbols")}
+    fact = {name: F.col(f"{facts_name}.{name}") for name in ("n_words", "word_chars", "n_repeat_words", "word_distance")}
+    fact |= {name: F.col(f"{signs_name}.{name}") for name in ("class_distance", "n_symbols")}
     failed = (fact["n_words"] < min_words) | (100 * fact["n_repeat_words"] > max_repeated_percent * fact["n_words"])
-    comparable = (fact["n_words"] >= min_words_for_distance) & (F.col("quality_facts.n_compared") >= min_words)
+    comparable = (fact["n_words"] >= min_words_for_distance) & (F.col(f"{facts_name}.n_compared") >= min_words)
     strays = reduce(lambda a, b: a | b, [
         F.coalesce(fact["class_distance"] > max_class_distance, F.lit(False)),
         F.coalesce(comparable & (fact["word_distance"] > max_word_distance), F.lit(False)),
     ])
     return with_results(joined, {**fact, "base_failed": failed, "kept": ~failed & ~strays}).drop(
-        "quality_facts", "quality_signs", "ref_lang", "ref_classes", "ref_length", "ref_common", "ref_words")
+        norm, facts_name, signs_name)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -92,12 +92,17 @@ def randomness(string: Column, model: list[float]) -> Column:
 
 
 def labelled_strings(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
-    """Samples (string, is_random) for training, from at most sample_rows documents.
+    """Samples (string, is_random) for training, from at most sample_rows different texts.
+
+    These are the texts with the smallest hashes. Only hashes are compared to find them, so no
+    task gathers texts that aren't in the sample, and copies of a text count once.
 
     Digests of the documents stand for random strings; their long words, alone
     and joined with the next word, for ordinary identifiers.
     """
-    some = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(sample_rows)
+    hashed = docs.where("text is not null").select(F.xxhash64("text").alias("hash"), "text")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    some = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"))
     digest = F.unhex(F.sha2("text", 512))
     random = some.select(F.explode(F.array(F.base64(digest), F.regexp_replace(F.base64(digest), "[^A-Za-z0-9]", ""), F.sha2("text", 256))).alias("string"))
     words = let(F.filter(words_of(F.col("text")), lambda w: w.rlike("^[A-Za-z]{2,}$")), lambda w: F.transform(
@@ -111,7 +116,8 @@ def find_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.2,
 
     Ranks 0 to 2 are the known formats, 3 a string that the model finds random
     and that no known format covers. Positions count characters, the end is
-    exclusive. A null or empty text has none. An input column named secrets gives way.
+    exclusive. A null or empty text has none, a null doc_id and repeated rows don't matter, and
+    texts may have any length. An input column named secrets gives way.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = [matches(text, *rule) for rule in KINDS.values()]
