@@ -9,6 +9,7 @@ from crmstar.operators.indexing import with_position
 from crmstar.operators.keys import assign_deal_keys
 from crmstar.plans.inputs import DealInputs
 from crmstar.sources.tables import BUSINESS_COLUMNS
+from fixtures import edge_rows, write_tables
 
 
 def _keys(spark, tables, partitions):
@@ -46,3 +47,15 @@ def test_positions_are_consecutive_even_for_one_huge_tie_group(spark):
     assert sorted(r.pos for r in placed) == list(range(5000))
     ones = sorted(r.pos for r in placed if r.k == 1)
     assert ones == list(range(5000 - len(ones), 5000))
+
+
+def test_any_batch_id_gets_keys(spark, scratch_dir):
+    batches = [-3, 7, 7 + (1 << 32), 100_700_000_000, (1 << 63) - 1]
+    inputs = DealInputs(spark, write_tables(scratch_dir, [{**r, "source_id": None} for b in batches for r in edge_rows(b)]))
+    whole = {r.deal_id: r.batch_id for r in assign_deal_keys(inputs.rows).collect()}
+    assert len(whole) == len(batches) * len(edge_rows()) and min(whole) >= 1 << 62
+    # Loaded one after the other, the batches that share a range get the same keys as together.
+    first = assign_deal_keys(inputs.rows.where("batch_id = 7"))
+    second = assign_deal_keys(inputs.rows.where(f"batch_id = {batches[2]}"), taken=first.select("deal_id"))
+    for part, batch in ((first, 7), (second, batches[2])):
+        assert {r.deal_id for r in part.collect()} == {k for k, b in whole.items() if b == batch}
