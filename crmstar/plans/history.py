@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crmstar.functions.rules import label_key
 from crmstar.operators.dimensions import DIMENSIONS
-from crmstar.operators.materialize import cut_lineage
+from crmstar.operators.keys import shared_source_ids
+from crmstar.operators.materialize import SizedTable, cut_lineage
 from crmstar.plans.inputs import DealInputs
 from crmstar.sources.tables import BUSINESS_COLUMNS
 
@@ -45,11 +46,14 @@ def deal_versions(inputs: DealInputs) -> tuple[DataFrame, DataFrame]:
     """(the versions of every deal, the contents set aside because a batch holds several for one deal).
 
     Rows are reduced to one per deal and batch by aggregation before any
-    window, so a source id that many rows share stays cheap.
+    window, so a source id that many rows share stays cheap. A row that shares its
+    source id with no other is a deal with one version and isn't shuffled.
     """
     content = [(label_key(c) if c in _LABELS else F.col(c)).alias(c) for c in CONTENT]
     rows = inputs.rows.select("source_id", "batch_id", *content)
-    distinct = rows.where("source_id IS NOT NULL").distinct()
+    shared = SizedTable.of(shared_source_ids(inputs.rows).withColumn("is_shared", F.lit(True)))
+    marked = rows.join(shared.for_join(), "source_id", "left")
+    distinct = marked.where("is_shared").drop("is_shared").distinct()
     per_batch = cut_lineage(distinct.groupBy("source_id", "batch_id").agg(F.count("*").alias("contents"), F.min(F.struct(*CONTENT)).alias("content")))
     aside = distinct.join(per_batch.where("contents > 1").select("source_id", "batch_id"), ["source_id", "batch_id"], "left_semi")
 
@@ -61,10 +65,10 @@ def deal_versions(inputs: DealInputs) -> tuple[DataFrame, DataFrame]:
     versions = starts.select(
         "source_id", F.row_number().over(in_order).alias("version"), F.col("batch_id").alias("from_batch_id"),
         F.lead("batch_id").over(in_order).alias("to_batch_id"), "changed", "content")
-    unnamed = rows.where("source_id IS NULL").select(
+    alone = marked.where("is_shared IS NULL").select(
         "source_id", F.lit(1).alias("version"), F.col("batch_id").alias("from_batch_id"), F.lit(None).cast("bigint").alias("to_batch_id"),
         F.array().cast("array<string>").alias("changed"), F.struct(*CONTENT).alias("content"))
-    return versions.unionByName(unnamed), aside
+    return versions.unionByName(alone), aside
 
 
 def build_deal_history(inputs: DealInputs, root: str) -> DataFrame:
