@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crmstar.functions import rules as R
 from crmstar.operators.dimensions import DIMENSIONS, Dimension, existing_members, label_observations
+from crmstar.operators.keys import shared_source_ids
 from crmstar.operators.materialize import SizedTable
 from crmstar.sources.tables import BUSINESS_COLUMNS
 
@@ -213,9 +214,13 @@ def twin_deals(rows: DataFrame) -> DataFrame:
 
 
 def source_id_conflicts(rows: DataFrame) -> DataFrame:
-    """Source ids carried in two or more batches or in two or more versions."""
+    """Source ids carried in two or more batches or in two or more versions.
+
+    An id on a single row is neither, so only rows that share theirs are compared.
+    """
+    shared = SizedTable.of(shared_source_ids(rows))
     versions = (
-        rows.where(F.col("source_id").isNotNull())
+        rows.join(shared.for_join(), "source_id", "left_semi")
         .groupBy(*BUSINESS_COLUMNS)
         .agg(F.collect_set("batch_id").alias("_batches"))
     )

@@ -2,6 +2,7 @@
 
 import pytest
 
+from crmstar.operators import quality as Q
 from crmstar.plans.history import deal_versions
 from crmstar.plans.inputs import DealInputs
 from fixtures import edge_rows, write_tables
@@ -26,3 +27,9 @@ def test_deals_on_one_row_keep_their_place(inputs):
     assert "is_shared" in plan(versions)
     assert versions.where("source_id >= 100 AND version = 1 AND to_batch_id IS NULL").count() == 15
     assert versions.where("source_id < 100").count() == 15
+
+
+def test_source_ids_on_one_row_are_left_out_early(inputs):
+    conflicts = Q.source_id_conflicts(inputs.rows)
+    assert plan(conflicts).count("LeftSemi, BuildRight") == 2
+    assert {(r.source_id, tuple(r.batches), r.versions) for r in conflicts.collect()} == {(n, (1, 2), 1) for n in range(1, 16)}
