@@ -251,11 +251,13 @@ def replayed_batches(extract: DataFrame) -> DataFrame:
             "rows_per_delivery"
         ),
     )
-    replayed = per_batch.where(F.col("deliveries") >= 2)
+    # Stored and counted, so that the rows of other batches are left out before any shuffle.
+    found = SizedTable.of(per_batch.where(F.col("deliveries") >= 2))
+    replayed = found.df
     # Same multiset in every delivery: each distinct row appears in all
     # deliveries of its batch, the same number of times in each.
     copies = (
-        extract.join(replayed.select("batch_id"), "batch_id", "left_semi")
+        extract.join(found.for_join(replayed.select("batch_id")), "batch_id", "left_semi")
         .groupBy("batch_id", "load_dts", *BUSINESS_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -263,7 +265,7 @@ def replayed_batches(extract: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("held_by"), F.min("n").alias("lo"), F.max("n").alias("hi")
     )
     same_rows = (
-        spread.join(replayed.select("batch_id", "deliveries"), "batch_id")
+        spread.join(found.for_join(replayed.select("batch_id", "deliveries")), "batch_id")
         .groupBy("batch_id")
         .agg(F.min((F.col("held_by") == F.col("deliveries")) & (F.col("lo") == F.col("hi"))).alias("identical"))
     )

@@ -33,3 +33,9 @@ def test_source_ids_on_one_row_are_left_out_early(inputs):
     conflicts = Q.source_id_conflicts(inputs.rows)
     assert plan(conflicts).count("LeftSemi, BuildRight") == 2
     assert {(r.source_id, tuple(r.batches), r.versions) for r in conflicts.collect()} == {(n, (1, 2), 1) for n in range(1, 16)}
+
+
+def test_batches_delivered_once_are_left_out_early(inputs):
+    replayed = Q.replayed_batches(inputs.extract)
+    assert plan(replayed).count("LeftSemi, BuildRight") == 1
+    assert [(r.batch_id, r.deliveries, r.identical) for r in replayed.collect()] == [(2, 2, True)]
