@@ -204,9 +204,14 @@ def match_back_counts(facts_with_rows: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def twin_deals(rows: DataFrame) -> DataFrame:
-    """Groups of two or more deal rows equal in every business column."""
+    """Groups of two or more deal rows equal in every business column.
+
+    Equal rows have equal hashes, so only rows whose hash comes twice are compared in full.
+    """
+    hashed = rows.withColumn("row_hash", F.xxhash64(*BUSINESS_COLUMNS))
+    repeated = SizedTable.of(hashed.groupBy("row_hash").agg(F.count("*").alias("copies")).where("copies > 1").select("row_hash"))
     return (
-        rows.groupBy(*BUSINESS_COLUMNS)
+        hashed.join(repeated.for_join(), "row_hash", "left_semi").groupBy(*BUSINESS_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("batch_id")).alias("batches"))
         .where(F.col("copies") >= 2)
         .select("source_id", "owner_name", "lead_acquisition_date", "deal_value", "copies", "batches")

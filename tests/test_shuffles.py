@@ -39,3 +39,9 @@ def test_batches_delivered_once_are_left_out_early(inputs):
     replayed = Q.replayed_batches(inputs.extract)
     assert plan(replayed).count("LeftSemi, BuildRight") == 1
     assert [(r.batch_id, r.deliveries, r.identical) for r in replayed.collect()] == [(2, 2, True)]
+
+
+def test_rows_without_twin_are_left_out_early(inputs):
+    twins = Q.twin_deals(inputs.rows)
+    assert plan(twins).count("LeftSemi, BuildRight") == 2
+    assert sorted((r.source_id, r.copies, r.batches) for r in twins.collect()) == [(n, 2, [1, 2]) for n in range(1, 16)]
