@@ -11,6 +11,7 @@ from fixtures import edge_rows, write_tables
 LARGE = 100_700_000_000
 JOBS = [
     "build_fact_deal",
+    "match_back_counts",
 ]
 
 
