@@ -13,6 +13,7 @@ JOBS = [
     "build_fact_deal",
     "match_back_counts",
     "load_warehouse_batches",
+    "fact_not_null_check",
 ]
 
 
