@@ -14,6 +14,7 @@ JOBS = [
     "match_back_counts",
     "load_warehouse_batches",
     "fact_not_null_check",
+    "build_fact_deal_status",
 ]
 
 
