@@ -15,6 +15,7 @@ JOBS = [
     "load_warehouse_batches",
     "fact_not_null_check",
     "build_fact_deal_status",
+    "build_fact_deal_forecast",
 ]
 
 
