@@ -16,6 +16,7 @@ JOBS = [
     "fact_not_null_check",
     "build_fact_deal_status",
     "build_fact_deal_forecast",
+    "orphan_key_check",
 ]
 
 
