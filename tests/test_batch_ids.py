@@ -17,6 +17,7 @@ JOBS = [
     "build_fact_deal_status",
     "build_fact_deal_forecast",
     "orphan_key_check",
+    "reconcile_expected_value",
 ]
 
 
