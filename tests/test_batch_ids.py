@@ -18,6 +18,7 @@ JOBS = [
     "build_fact_deal_forecast",
     "orphan_key_check",
     "reconcile_expected_value",
+    "duplicate_key_check",
 ]
 
 
