@@ -19,6 +19,7 @@ JOBS = [
     "orphan_key_check",
     "reconcile_expected_value",
     "duplicate_key_check",
+    "refresh_reports",
 ]
 
 
