@@ -1,5 +1,6 @@
 """The warehouse load: laws between its counts, checks before commit, and replay."""
 
+import glob
 import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,8 @@ from crmstar.plans.refresh import read_published, refresh_reports, warehouse_vie
 from crmstar.plans.view import deal_view
 from crmstar.plans.warehouse import TABLES, Warehouse, broken_rows
 
+from fixtures import edge_rows, write_tables
+
 
 def test_load_laws_and_replay(spark, data_root, scratch_dir):
     tables = os.path.join(data_root, "odd")
@@ -68,6 +71,17 @@ def test_a_later_extract_keeps_deal_keys_unique(spark, data_root, scratch_dir):
     assert wh.load_log().select("run_id").distinct().count() == runs
 
 
+def test_batches_share_files(spark, scratch_dir):
+    batches = range(1, 41)
+    tables = write_tables(os.path.join(scratch_dir, "in"), [r for b in batches for r in edge_rows(b)])
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    log = load_warehouse_batches(DealInputs(spark, tables), wh).collect()
+    assert [r.batch_id for r in sorted(log)] == [*batches] and all(r.fact_rows > 0 for r in log)
+    for name in (n for n in TABLES if not n.startswith("dim_")):
+        assert 0 < len(glob.glob(f"{wh.path(name)}/run=*/**/*.parquet", recursive=True)) < len(batches)
+        assert wh.table(name).select("batch_id").distinct().count() == len(batches)
+
+
 def test_only_the_first_commit_of_a_batch_counts(spark, data_root, scratch_dir):
     inputs = DealInputs(spark, os.path.join(data_root, "sf0.001"))
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
