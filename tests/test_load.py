@@ -154,6 +154,19 @@ def test_withdrawn_batch_goes_and_comes_back(spark, data_root, scratch_dir):
     assert contents(wh) == before
 
 
+def test_a_withdrawal_reads_each_table_once(spark, scratch_dir):
+    tables = write_tables(os.path.join(scratch_dir, "in"), [r for b in (1, 2) for r in edge_rows(b)])
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    load_warehouse_batches(DealInputs(spark, tables), wh)
+    counts = wh.withdraw(spark.sql("SELECT 2L AS batch_id"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    stored = [n for n in TABLES if not n.startswith("dim_")]
+    assert {n: plan.count(f"{wh.path(n)}]") for n in stored} == dict.fromkeys(stored, 1)
+    rows = counts.collect()
+    assert [r.table_name for r in rows] == stored
+    assert all(r.rows_withdrawn == r.rows_after > 0 for r in rows)
+
+
 def test_damaged_rows_are_counted_once(spark):
     row = "SELECT {0} AS deal_id, 1L AS source_id, 1L AS batch_id, {1} AS org_size_id, 1 AS owner_id, 1 AS product_id, 1 AS stage_id, " \
           "{2} AS status_id, CAST(NULL AS int) AS industry_id, CAST(NULL AS int) AS country_id, current_timestamp() AS created_at"
