@@ -20,6 +20,7 @@ JOBS = [
     "reconcile_expected_value",
     "duplicate_key_check",
     "refresh_reports",
+    "overlapping_loads",
     "withdraw_batch",
 ]
 
